@@ -59,7 +59,11 @@ def _canonical(record: Column) -> Column:
     """A record as sorted (field, value text) pairs, so field order does not matter."""
     keys = F.array_sort(top_level_fields(record))
     return F.transform(
-        keys, lambda k: F.struct(k.alias("k"), F.get_json_object(record, F.concat(F.lit("$['"), k, F.lit("']"))).alias("v"))
+        keys,
+        lambda k: F.struct(
+            k.alias("k"),
+            F.call_function("get_json_object", record, F.concat(F.lit("$['"), k, F.lit("']"))).alias("v"),
+        ),
     )
 
 

@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used as tests of them.
+
+Each ``<name>.sql`` file in this folder computes one query directly over the landed tables,
+registered as views under their table names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
