@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used as tests of them.
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
 
-Each ``<name>.sql`` file in this folder computes one query directly over the landed tables,
-registered as views under their table names.
+Each ``<query>.sql`` computes one query directly over the landed tables, registered as views
+under their table names. The library never runs these; tests compare the Spark jobs with them.
 """
 
 from __future__ import annotations
@@ -12,4 +12,5 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
+    """Query name to reference SQL text."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
