@@ -19,13 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtide.functions.dates import DEFAULT_INITIAL_LOAD_DAYS, DEFAULT_LAG_DAYS, RETENTION_MONTHS, utc_day
-from adtide.operators.insights import fact_columns, latest_per_key, merge_key, rejects, valid_records
+from adtide.operators.insights import fact_columns, latest_per_key, merge_key, typed_records
 from adtide.plans.warehouse import Warehouse
 
 APPLIED_SCHEMA = T.StructType(
@@ -58,29 +57,34 @@ def _thresholds(per_load: DataFrame, lag: int) -> DataFrame:
 
     A load is applied as of its run day (the day it landed): the cursor is the newest day kept
     so far, or the run day minus the tenant's initial history on a first load; the start is the
-    cursor minus the lag, never before the run day minus the retention limit. ``per_load`` holds
-    one small row per (tenant, new load), so the sequential replay runs in ``applyInPandas``
-    with one group per tenant (a row per load, never record data).
-    """
+    cursor minus the lag, never before the run day minus the retention limit. A load whose
+    newest day is at or after its start advances the cursor.
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("load_id")
-        cursor = pdf["stored_cursor"].iloc[0]
-        cursor = None if cursor is None or pd.isna(cursor) else cursor
-        initial = int(pdf["initial_days"].iloc[0])
-        starts = []
-        for run_day, newest in zip(pdf["run_day"], pdf["newest"]):
-            current = cursor if cursor is not None else run_day - dt.timedelta(days=initial)
-            retention = (pd.Timestamp(run_day) - pd.DateOffset(months=RETENTION_MONTHS)).date()
-            start = max(current - dt.timedelta(days=lag), retention)
-            starts.append(start)
-            if newest is not None and not pd.isna(newest) and newest >= start:
-                cursor = newest if cursor is None else max(cursor, newest)
-        return pd.DataFrame({"tenant_id": pdf["tenant_id"], "load_id": pdf["load_id"], "threshold": starts})
-
-    return per_load.groupBy("tenant_id").applyInPandas(
-        replay, "tenant_id string, load_id bigint, threshold date"
+    ``per_load`` holds one small row per (tenant, new load). The replay is a left fold over the
+    tenant's new loads sorted by id, run JVM-side with ``aggregate``; its input is one entry per
+    load (never record data), bounded by the loads landed since the previous run.
+    """
+    entry = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("threshold", T.DateType())])
+    loads = per_load.groupBy("tenant_id").agg(
+        F.array_sort(F.collect_list(F.struct("load_id", "run_day", "newest"))).alias("loads"),
+        F.first("stored_cursor", ignorenulls=True).alias("stored_cursor"),
+        F.first("initial_days").alias("initial_days"),
     )
+    zero = F.struct(
+        F.col("stored_cursor").alias("cursor"), F.array().cast(T.ArrayType(entry)).alias("out")
+    )
+
+    def step(acc, x):
+        current = F.coalesce(acc["cursor"], F.date_sub(x["run_day"], F.col("initial_days")))
+        start = F.greatest(F.date_sub(current, lag), F.add_months(x["run_day"], -RETENTION_MONTHS))
+        advanced = F.when(x["newest"] >= start, F.greatest(acc["cursor"], x["newest"])).otherwise(acc["cursor"])
+        return F.struct(
+            advanced.alias("cursor"),
+            F.array_append(acc["out"], F.struct(x["load_id"].alias("load_id"), start.alias("threshold"))).alias("out"),
+        )
+
+    folded = loads.select("tenant_id", F.explode(F.aggregate("loads", zero, step)["out"]).alias("t"))
+    return folded.select("tenant_id", "t.load_id", "t.threshold")
 
 
 def insights_incremental_load(
@@ -114,7 +118,11 @@ def insights_incremental_load(
     new_loads = spark.read.parquet(f"{stage}/new_loads")
     new_pages = pages.where(F.col("resource") == resource).join(new_loads, ["tenant_id", "load_id"], "left_semi")
 
-    in_load = latest_per_key(valid_records(new_pages, resource), key + ["load_id"])
+    # parse and type the new loads once; every later step reads the staged rows
+    typed_records(new_pages, resource).write.mode("overwrite").parquet(f"{stage}/typed")
+    typed = spark.read.parquet(f"{stage}/typed")
+    valid = typed.where(F.col("reject").isNull()).drop("reject", "resource")
+    in_load = latest_per_key(valid, key + ["load_id"])
     schema = in_load.select(*stored_columns(resource)).schema
     stored = read_fact(wh, resource, schema)
     stored_cursor = stored.groupBy("tenant_id").agg(F.max("date_start").alias("stored_cursor"))
@@ -128,19 +136,15 @@ def insights_incremental_load(
         .join(stored_cursor, "tenant_id", "left")
         .join(history, "tenant_id", "inner")
     )
-    kept = (
-        in_load.join(_thresholds(per_load, lag_days), ["tenant_id", "load_id"])
-        .where(F.col("date_start") >= F.col("threshold"))
-        .select(*stored_columns(resource))
-    )
+    in_load.join(_thresholds(per_load, lag_days), ["tenant_id", "load_id"]).where(
+        F.col("date_start") >= F.col("threshold")
+    ).select(*stored_columns(resource)).write.mode("overwrite").parquet(f"{stage}/kept")
+    kept = spark.read.parquet(f"{stage}/kept")
     touched = kept.select("tenant_id", "date_start").distinct()
     previous = stored.join(touched, ["tenant_id", "date_start"], "left_semi")
     latest_per_key(previous.unionByName(kept), key).select(*stored_columns(resource)).write.mode(
         "overwrite"
     ).parquet(f"{stage}/merged")
-    kept.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows_merged")).write.mode("overwrite").parquet(
-        f"{stage}/rows_merged"
-    )
 
     (
         spark.read.parquet(f"{stage}/merged")
@@ -150,15 +154,16 @@ def insights_incremental_load(
         .partitionBy("tenant_id", "date_start")
         .parquet(wh.path("fact", resource))
     )
-    rejects(new_pages).where(F.col("resource") == resource).withColumn("run_id", F.lit(run_id)).write.mode(
-        "append"
-    ).parquet(wh.path("rejects", resource))
+    typed.where(F.col("reject").isNotNull()).select(
+        "tenant_id", "resource", "load_id", "page_no", F.col("position").cast("int").alias("position"),
+        "reject.failed_column", "reject.reason", "reject.raw_value", F.lit(run_id).alias("run_id"),
+    ).write.mode("append").parquet(wh.path("rejects", resource))
     new_loads.select(
         "tenant_id", F.lit(resource).alias("resource"), "load_id", F.lit(run_id).alias("run_id")
     ).write.mode("append").parquet(wh.path("registry", "applied_loads"))
 
     counts = new_loads.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("loads_applied"))
-    merged_rows = spark.read.parquet(f"{stage}/rows_merged")
+    merged_rows = kept.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows_merged"))
     cursor = read_fact(wh, resource, schema).groupBy("tenant_id").agg(
         F.max("date_start").alias("cursor")
     )
