@@ -26,6 +26,8 @@ def _norm(v):
         return ("t", v.isoformat())
     if isinstance(v, dt.date):
         return ("t", v.isoformat())
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if v is None:
