@@ -306,10 +306,12 @@ def report_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Event-log analytics ----------------------------------------------------------------------
 
 def dedupe_delivery_events(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Distinct events; when ``quarantine`` is given, surplus copies are written there first."""
+    """Distinct events; surplus copies (event id and copy count) are written apart to ``quarantine``.
+
+    By default the quarantine is a fresh folder in the shared checkpoint folder.
+    """
     counted = events.dedupe_with_counts(_events(spark, tables_dir))
-    if quarantine is None:
-        return counted.drop("copies")
+    quarantine = quarantine or fresh_dir(spark, "event-quarantine")
     staged = f"{quarantine.rstrip('/')}/counted"
     counted.write.mode("overwrite").parquet(staged)
     counted = spark.read.parquet(staged)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from adtide.operators.entities import current_entities
 from adtide.plans.warehouse import Warehouse
-from adtide.sources.pages import ENTITY_RESOURCES, latest_entity_loads
+from adtide.sources.pages import ENTITY_RESOURCES, latest_entity_loads, quarantined_pages
 
 SNAPSHOT_REGISTRY = T.StructType(
     [
@@ -62,6 +62,11 @@ def entity_snapshot_load(
     latest_entity_loads(in_scope).write.mode("overwrite").parquet(loads_path)
     loads = spark.read.parquet(loads_path)
 
+    # unusable pages of the loaded snapshots are kept apart from curated data, with the reason
+    quarantined_pages(in_scope.join(loads, ["tenant_id", "load_id"], "left_semi")).withColumn(
+        "run_id", F.lit(run_id)
+    ).write.mode("append").parquet(wh.path("quarantine", "pages"))
+
     tables = current_entities(in_scope, states)
     counts = []
     for table, df in tables.items():

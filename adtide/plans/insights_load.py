@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from adtide.functions.dates import DEFAULT_INITIAL_LOAD_DAYS, DEFAULT_LAG_DAYS, RETENTION_MONTHS, utc_day
 from adtide.operators.insights import fact_columns, latest_per_key, merge_key, typed_records
 from adtide.plans.warehouse import Warehouse
+from adtide.sources.pages import quarantined_pages
 
 APPLIED_SCHEMA = T.StructType(
     [
@@ -154,6 +155,9 @@ def insights_incremental_load(
         .partitionBy("tenant_id", "date_start")
         .parquet(wh.path("fact", resource))
     )
+    quarantined_pages(new_pages).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
+        wh.path("quarantine", "pages")
+    )
     typed.where(F.col("reject").isNotNull()).select(
         "tenant_id", "resource", "load_id", "page_no", F.col("position").cast("int").alias("position"),
         "reject.failed_column", "reject.reason", "reject.raw_value", F.lit(run_id).alias("run_id"),
