@@ -95,22 +95,41 @@ def leads_for_ads(leads: DataFrame, ads: DataFrame) -> DataFrame:
 
 
 def current_entities(
-    pages: DataFrame, states: dict[str, Sequence[str] | None] | None = None
+    pages: DataFrame,
+    states: dict[str, Sequence[str] | None] | None = None,
+    records: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """All five current entity tables; ``states`` optionally filters each resource by status.
 
-    Leads follow the kept ads.
+    Leads follow the kept ads. ``records`` may hold the snapshot records of every entity
+    resource already exploded (``snapshot_records_all``), so a load parses its pages once.
     """
     states = states or {}
-    loads = latest_entity_loads(pages)
+    loads = None if records is not None else latest_entity_loads(pages)
+
+    def snapshot(resource: str) -> DataFrame:
+        if records is None:
+            return current_snapshot(pages, resource, loads)
+        return curate(records.where(F.col("resource") == resource), resource)
+
     out = {}
     for resource in ("campaigns", "ad_sets", "ads", "ad_creatives"):
-        df = current_snapshot(pages, resource, loads)
+        df = snapshot(resource)
         if states.get(resource):
             df = filter_status(df, states[resource])
         out[resource] = df
-    leads = current_snapshot(pages, "leads", loads)
+    leads = snapshot("leads")
     if states.get("leads"):
         leads = filter_status(leads, states["leads"])
     out["leads"] = leads_for_ads(leads, out["ads"])
     return out
+
+
+def snapshot_records_all(pages: DataFrame, loads: DataFrame | None = None) -> DataFrame:
+    """Raw records of every entity resource in each tenant's snapshot load, in one pass."""
+    if loads is None:
+        loads = latest_entity_loads(pages)
+    wanted = pages.where(F.col("resource").isin(list(ENTITY_RESOURCES))).join(
+        loads, ["tenant_id", "load_id"], "left_semi"
+    )
+    return page_records(wanted, ENTITY_RESOURCES)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtide.operators.entities import current_entities
+from adtide.operators.entities import current_entities, snapshot_records_all
 from adtide.plans.warehouse import Warehouse
 from adtide.sources.pages import ENTITY_RESOURCES, latest_entity_loads, quarantined_pages
 
@@ -67,7 +67,9 @@ def entity_snapshot_load(
         "run_id", F.lit(run_id)
     ).write.mode("append").parquet(wh.path("quarantine", "pages"))
 
-    tables = current_entities(in_scope, states)
+    snapshot_records_all(in_scope, loads).write.mode("overwrite").parquet(wh.path("staging", run_id, "records"))
+    records = spark.read.parquet(wh.path("staging", run_id, "records"))
+    tables = current_entities(in_scope, states, records)
     counts = []
     for table, df in tables.items():
         (
