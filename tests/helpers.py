@@ -43,7 +43,10 @@ def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in LANDED:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t)}.parquet')")
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            source = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
