@@ -6,14 +6,14 @@ earlier in time. Credit goes to the conversion's ad and UTC day. Windows nest (1
 so they are never added up.
 
 The "latest earlier touch" is an as-of lookup. Rather than one window over each (ad, person) —
-a bot-like viewer on a hot ad would put a huge group in one task — it is split by day:
+a bot-like viewer on a hot ad would put a huge group in one task — it is split by UTC hour:
 
-1. touches of earlier days: per (ad, person, day) the day's latest touch of each kind, then a
-   running max over that person's days (a group of at most one row per active day);
-2. touches earlier on the same day: a window over (ad, person, day) ordered by time with a
+1. touches of earlier hours: per (ad, person, hour) the hour's latest touch of each kind, then a
+   running max over that person's hours (a group of one small row per active hour);
+2. touches earlier in the same hour: a window over (ad, person, hour) ordered by time with a
    frame ending just before the conversion's microsecond.
 
-The two halves meet in an equi-join on (tenant, ad, person, day).
+The two halves meet in an equi-join on (tenant, ad, person, hour).
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ WINDOWS = {
 }
 MAX_WINDOW_DAYS = 28
 _US_PER_DAY = 86_400_000_000
+_US_PER_HOUR = 3_600_000_000
 ATTRIBUTION_KEY = ["tenant_id", "campaign_id", "adset_id", "ad_id", "date_start", "action_type"]
 
 
@@ -46,6 +47,7 @@ def _prepared(events: DataFrame) -> DataFrame:
         .dropDuplicates()
         .withColumn("_us", F.unix_micros("event_time"))
         .withColumn("date_start", utc_day(F.col("event_time")))
+        .withColumn("_hour", F.floor(F.col("_us") / F.lit(_US_PER_HOUR)).cast("bigint"))
     )
 
 
@@ -58,30 +60,30 @@ def conversion_credits(events: DataFrame) -> DataFrame:
     is_view = F.col("event_type") == "impression"
     is_conv = F.col("event_type") == "conversion"
 
-    days = known.where(is_click | is_view | is_conv).groupBy(*person_key, "date_start").agg(
-        F.max(F.when(is_click, F.col("_us"))).alias("_day_click"),
-        F.max(F.when(is_view, F.col("_us"))).alias("_day_view"),
+    hours = known.where(is_click | is_view | is_conv).groupBy(*person_key, "_hour").agg(
+        F.max(F.when(is_click, F.col("_us"))).alias("_hour_click"),
+        F.max(F.when(is_view, F.col("_us"))).alias("_hour_view"),
     )
-    before = Window.partitionBy(*person_key).orderBy("date_start").rowsBetween(Window.unboundedPreceding, -1)
-    prior = days.select(
-        *person_key, "date_start",
-        F.max("_day_click").over(before).alias("_prior_click"),
-        F.max("_day_view").over(before).alias("_prior_view"),
+    before = Window.partitionBy(*person_key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    prior = hours.select(
+        *person_key, "_hour",
+        F.max("_hour_click").over(before).alias("_prior_click"),
+        F.max("_hour_view").over(before).alias("_prior_view"),
     )
 
-    earlier_same_day = (
-        Window.partitionBy(*person_key, "date_start").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_same_hour = (
+        Window.partitionBy(*person_key, "_hour").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     )
-    same_day = (
+    same_hour = (
         known.where(is_click | is_view | is_conv)
         .select(
             "*",
-            F.max(F.when(is_click, F.col("_us"))).over(earlier_same_day).alias("_same_click"),
-            F.max(F.when(is_view, F.col("_us"))).over(earlier_same_day).alias("_same_view"),
+            F.max(F.when(is_click, F.col("_us"))).over(earlier_same_hour).alias("_same_click"),
+            F.max(F.when(is_view, F.col("_us"))).over(earlier_same_hour).alias("_same_view"),
         )
         .where(is_conv)
     )
-    credited = same_day.join(prior, [*person_key, "date_start"], "left").select(
+    credited = same_hour.join(prior, [*person_key, "_hour"], "left").select(
         "tenant_id", "campaign_id", "adset_id", "ad_id", "person_id", "event_id", "date_start", "action_type",
         "_us",
         F.greatest("_same_click", "_prior_click").alias("last_click_us"),
