@@ -91,7 +91,7 @@ def filter_status(df: DataFrame, states: Sequence[str] | None) -> DataFrame:
 def leads_for_ads(leads: DataFrame, ads: DataFrame) -> DataFrame:
     """Leads whose ad is among ``ads`` of the same tenant (a semi join; NULL ad ids drop)."""
     keys = ads.select("tenant_id", F.col("id").alias("ad_id"))
-    return leads.join(keys, ["tenant_id", "ad_id"], "left_semi")
+    return leads.join(keys, ["tenant_id", "ad_id"], "left_semi").select(*leads.columns)
 
 
 def current_entities(
