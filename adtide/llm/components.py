@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """``node, root`` for every node of ``a, b`` links; the root is the component's smallest node.
 
+    ``links`` is read once a round, so it should be a written table. With ``rounds`` given, nodes
+    of one root are connected, but a component may still have several roots; one round is enough
+    for components whose nodes all link to one centre.
+
     Each round a node takes the smallest root among its neighbours, then that root's own root, so
     the rounds grow with the logarithm of a chain's length. Only a count of changes returns to
     the driver. An empty link table gives an empty result.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a"))
     roots = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
     roots = roots.withColumn("root", F.least("node", "root")).checkpoint()
-    while True:
+    while rounds != 0:
         near = (
             both.join(roots.select(F.col("node").alias("b"), "root"), "b")
             .groupBy(F.col("a").alias("node"))
@@ -28,5 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         found = jumped.checkpoint()
         roots = found.select("node", "root")
-        if not found.where("root <> was").limit(1).count():
-            return roots
+        if rounds is not None:
+            rounds -= 1
+        elif found.where("root <> was").isEmpty():
+            break
+    return roots

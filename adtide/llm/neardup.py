@@ -172,7 +172,7 @@ def _links_between_groups(postings: DataFrame, roots: DataFrame, sets: DataFrame
     placed = postings.join(roots, "node", "left").select("pair", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("pair").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     unsettled = placed.join(split.where("low <> high and n > 2").select("pair"), "pair").checkpoint()
-    families = connected_components(_meeting(unsettled, F.min("node"))).withColumnRenamed("root", "family")
+    families = connected_components(_meeting(unsettled, F.min("node")).checkpoint()).withColumnRenamed("root", "family")
     members = families.join(unsettled.select("node", "root").distinct(), "node").join(sets.select("node", "shingles"), "node")
 
     # members of a family's largest group are compared with the others only
@@ -212,7 +212,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     centre = F.max(F.struct("weight", "node"))["node"]
     links = _confirmed(_meeting(postings, centre), sets, percent).checkpoint()
-    more = _links_between_groups(postings, connected_components(links), sets, percent)
+    more = _links_between_groups(postings, connected_components(links, rounds=1), sets, percent).checkpoint()
     roots = connected_components(links.union(more))
 
     placed = nodes.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
