@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Links or nodes per partition; small tables thereby stay in few tasks and files.
+PARTITION_ROWS = 250_000
+
+
 def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """``node, root`` for every node of ``a, b`` links; the root is the component's smallest node.
 
@@ -17,9 +21,11 @@ def connected_components(links: DataFrame, rounds: int | None = None) -> DataFra
     the rounds grow with the logarithm of a chain's length. Only a count of changes returns to
     the driver. An empty link table gives an empty result.
     """
+    parts = 1 + links.count() // PARTITION_ROWS
+    links = links.coalesce(parts)
     both = links.select("a", "b").union(links.select("b", "a"))
     roots = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-    roots = roots.withColumn("root", F.least("node", "root")).checkpoint()
+    roots = roots.withColumn("root", F.least("node", "root")).coalesce(parts).checkpoint()
     while rounds != 0:
         near = (
             both.join(roots.select(F.col("node").alias("b"), "root"), "b")
@@ -30,7 +36,7 @@ def connected_components(links: DataFrame, rounds: int | None = None) -> DataFra
         jumped = least.join(roots.select(F.col("node").alias("root"), F.col("root").alias("next")), "root").select(
             "node", "was", F.least("root", "next").alias("root")
         )
-        found = jumped.checkpoint()
+        found = jumped.coalesce(parts).checkpoint()
         roots = found.select("node", "root")
         if rounds is not None:
             rounds -= 1
