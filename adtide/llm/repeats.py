@@ -32,7 +32,7 @@ from adtide.llm.words import whole_text
 
 LENGTH = 400
 #: Start positions that may share a trigger, from the coarse parse to single positions.
-STEPS = (200, 32, 1)
+STEPS = (200, 32, 6, 1)
 #: Bytes hashed to choose triggers.
 TRIGGER_BYTES = 16
 
@@ -152,7 +152,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
     parsed = texts.select("id", "copies", F.explode(_parse(length, steps[0])("text", F.lit(None).cast(_RANGES))).alias("p"))
     judged = _per_text(_judged(parsed.select("id", "copies", "p.*")))
     # from here on only texts that share something take part
-    touched = texts.join(judged, "id").checkpoint()
+    touched = texts.join(judged, "id").withColumnRenamed("id", "text_id").withColumn("id", F.monotonically_increasing_id()).checkpoint()
     found = touched.select("id", "repeated")
     open_texts = touched.where(F.size("open") > 0).select("id", "copies", "text", "open")
     for step in steps[1:]:
@@ -161,7 +161,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
         found = found.union(judged.select("id", "repeated"))
         open_texts = open_texts.drop("open").join(judged.where(F.size("open") > 0).select("id", "open"), "id")
     ranges = found.groupBy("id").agg(F.flatten(F.collect_list("repeated")).alias("ranges")).where(F.size("ranges") > 0)
-    cut = touched.select("id", "text").join(ranges, "id").select("id", _cut(length)("text", "ranges").alias("c"))
+    cut = touched.select("id", "text_id", "text").join(ranges, "id").select(F.col("text_id").alias("id"), _cut(length)("text", "ranges").alias("c"))
     return cut.select("id", "c.*")
 
 
