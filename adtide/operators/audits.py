@@ -56,15 +56,8 @@ def landed_field_inventory(pages: DataFrame) -> DataFrame:
 
 
 def _canonical(record: Column) -> Column:
-    """A record as sorted (field, value text) pairs, so field order does not matter."""
-    keys = F.array_sort(top_level_fields(record))
-    return F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("k"),
-            F.call_function("get_json_object", record, F.concat(F.lit("$['"), k, F.lit("']"))).alias("v"),
-        ),
-    )
+    """The record with fields sorted at every depth, so only real differences of values count."""
+    return F.to_json(F.parse_json(record))
 
 
 def snapshot_changes(pages: DataFrame) -> DataFrame:

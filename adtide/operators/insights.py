@@ -72,6 +72,8 @@ def typed_records(pages: DataFrame, resource: str = "insights") -> DataFrame:
         raise ValueError(f"not an insights resource: {resource}")
     recs = page_records(pages, [resource])
     raw = F.from_json("record", LANDED_INSIGHT)
+    for name in ("campaign_id", "adset_id", "ad_id"):  # absent ids may be landed as "no_<column>"
+        raw = raw.withField(name, F.nullif(raw[name], F.lit(f"no_{name}")))
     staged = recs.select(
         "tenant_id", "resource", "load_id", "page_no", "position", "since", "until", raw.alias("raw")
     )

@@ -60,7 +60,8 @@ def with_hour_in_account_tz(events: DataFrame, tenants: DataFrame | None) -> Dat
     if tenants is None:
         zoned = events.withColumn("_tz", F.lit("UTC"))
     else:
-        zones = tenants.select("tenant_id", F.col("account_tz").alias("_tz"))
+        known = F.try_to_timestamp(F.concat(F.lit("2020-01-01 00:00:00 "), "account_tz"), F.lit("yyyy-MM-dd HH:mm:ss VV"))
+        zones = tenants.select("tenant_id", F.when(known.isNotNull(), F.col("account_tz")).alias("_tz"))
         zoned = events.join(zones, "tenant_id", "left")
     local = F.from_utc_timestamp(
         F.to_utc_timestamp(F.col("event_time"), F.current_timezone()), F.coalesce(F.col("_tz"), F.lit("UTC"))

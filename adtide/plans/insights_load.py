@@ -7,12 +7,14 @@ the newest load winning and, within a load, the last record in page order.
 
 Writes are crash-safe and idempotent:
 
-1. merged rows of the touched (tenant, day) partitions are staged in a run folder;
+1. merged rows of the touched (tenant, day) partitions and all else that the run will record are
+   staged in a run folder, then the run is registered as pending;
 2. the staged partitions replace the fact's (dynamic partition overwrite, nothing else moves);
-3. the applied loads and the rejected rows are recorded.
+3. rejected rows, unusable pages and the applied loads are recorded, and the run as finished.
 
-A stop at any step reruns to the same fact: merging is idempotent, and loads are marked
-applied only after the fact is written. A second run finds no new loads and changes nothing.
+The next run first finishes any pending run from its staged rows, so cursors are never taken from
+a half-written fact. A run stopped before step 1 ends has changed nothing. A second run finds no
+new loads and changes nothing.
 """
 
 from __future__ import annotations
@@ -36,6 +38,13 @@ APPLIED_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
     ]
 )
+MERGES_SCHEMA = T.StructType(
+    [
+        T.StructField("resource", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("state", T.StringType()),
+    ]
+)
 # Columns kept with each stored fact row so a later merge can order versions of a key.
 ORDER_COLUMNS = ["page_no", "position"]
 
@@ -88,6 +97,46 @@ def _thresholds(per_load: DataFrame, lag: int) -> DataFrame:
     return folded.select("tenant_id", "t.load_id", "t.threshold")
 
 
+def _record_state(wh: Warehouse, resource: str, run_id: str, state: str) -> None:
+    row = wh.spark.createDataFrame([(resource, run_id, state)], MERGES_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(wh.path("registry", "merges"))
+
+
+def _append_once(wh: Warehouse, rows: DataFrame, run_id: str, *parts: str) -> None:
+    """Appends a run's rows unless a stopped attempt of the same run already did."""
+    if wh.read(rows.schema, *parts).where(F.col("run_id") == run_id).isEmpty():
+        rows.write.mode("append").parquet(wh.path(*parts))
+
+
+def replace_partitions(wh: Warehouse, resource: str, merged: DataFrame) -> None:
+    """The merged rows replace the fact's partitions of their tenants and days."""
+    (
+        merged.repartition("tenant_id", "date_start")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("tenant_id", "date_start")
+        .parquet(wh.path("fact", resource))
+    )
+
+
+def finish_merge(wh: Warehouse, resource: str, run_id: str) -> None:
+    """Steps 2 and 3 of a staged run; doing them again changes nothing."""
+    staged = lambda name: wh.spark.read.parquet(wh.path("staging", run_id, resource, name))
+    replace_partitions(wh, resource, staged("merged"))
+    _append_once(wh, staged("quarantined"), run_id, "quarantine", "pages")
+    _append_once(wh, staged("rejected"), run_id, "rejects", resource)
+    _append_once(wh, staged("applied"), run_id, "registry", "applied_loads")
+    _record_state(wh, resource, run_id, "finished")
+
+
+def finish_pending_merges(wh: Warehouse, resource: str) -> None:
+    """Finishes runs that stopped after staging. With one writer at a time there is one at most."""
+    merges = wh.read(MERGES_SCHEMA, "registry", "merges").where(F.col("resource") == resource)
+    states = merges.groupBy("run_id").agg(F.bool_or(F.col("state") == "finished").alias("finished"))
+    for row in states.where(~F.col("finished")).collect():
+        finish_merge(wh, resource, row["run_id"])
+
+
 def insights_incremental_load(
     spark: SparkSession,
     tenants: DataFrame,
@@ -103,6 +152,7 @@ def insights_incremental_load(
     this run changes (the new loads, the counts) is written to the run's staging folder before
     the fact and registry change, so a recomputed partition never sees the updated state.
     """
+    finish_pending_merges(wh, resource)
     run_id = wh.new_run_id()
     stage = wh.path("staging", run_id, resource)
     key = merge_key(resource)
@@ -147,24 +197,16 @@ def insights_incremental_load(
         "overwrite"
     ).parquet(f"{stage}/merged")
 
-    (
-        spark.read.parquet(f"{stage}/merged")
-        .repartition("tenant_id", "date_start")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tenant_id", "date_start")
-        .parquet(wh.path("fact", resource))
-    )
-    quarantined_pages(new_pages).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-        wh.path("quarantine", "pages")
-    )
+    quarantined_pages(new_pages).withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{stage}/quarantined")
     typed.where(F.col("reject").isNotNull()).select(
         "tenant_id", "resource", "load_id", "page_no", F.col("position").cast("int").alias("position"),
         "reject.failed_column", "reject.reason", "reject.raw_value", F.lit(run_id).alias("run_id"),
-    ).write.mode("append").parquet(wh.path("rejects", resource))
+    ).write.mode("overwrite").parquet(f"{stage}/rejected")
     new_loads.select(
         "tenant_id", F.lit(resource).alias("resource"), "load_id", F.lit(run_id).alias("run_id")
-    ).write.mode("append").parquet(wh.path("registry", "applied_loads"))
+    ).write.mode("overwrite").parquet(f"{stage}/applied")
+    _record_state(wh, resource, run_id, "pending")
+    finish_merge(wh, resource, run_id)
 
     counts = new_loads.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("loads_applied"))
     merged_rows = kept.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows_merged"))

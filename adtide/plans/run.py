@@ -43,11 +43,12 @@ def register_kpi_views(spark: SparkSession, fact: DataFrame, enabled: bool = Tru
     """Create or replace the three KPI views over ``fact``; a failing view is reported, not raised."""
     rows = []
     for name, build in KPI_VIEWS.items():
-        if not enabled:
-            rows.append((name, bool(spark.catalog.tableExists(name)), None))
+        if not enabled and not spark.catalog.tableExists(name):
+            rows.append((name, False, None))
             continue
         try:
-            build(fact).createOrReplaceTempView(name)
+            if enabled:
+                build(fact).createOrReplaceTempView(name)
             rows.append((name, True, int(spark.table(name).count())))
         except Exception:
             rows.append((name, False, None))
