@@ -38,6 +38,15 @@ def _only(pages: DataFrame, resources: Iterable[str] | None) -> DataFrame:
     return pages.where(F.col("resource").isin(list(resources)))
 
 
+def _records(body: Column) -> Column:
+    """The page's records; NULL unless the body is one JSON object and nothing else.
+
+    Read as the only element of a list, so that text after the object is an error too.
+    """
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(_ENVELOPE))
+    return F.when(F.size(read) == 1, read[0]["data"])
+
+
 def ranked_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> DataFrame:
     """Every landed page row with ``records`` (NULL when malformed), ``valid`` and ``copy_rank``.
 
@@ -50,7 +59,7 @@ def ranked_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> Da
         "landed_at",
         "request",
         F.length("body").alias("body_length"),
-        F.from_json("body", _ENVELOPE)["data"].alias("records"),
+        _records(F.col("body")).alias("records"),
         F.xxhash64("body").alias("_body_hash"),
     )
     parsed = parsed.withColumn("valid", F.col("records").isNotNull())

@@ -8,6 +8,7 @@ from adtide.operators.accounts import enrich_ads
 from adtide.operators.audits import snapshot_changes
 from adtide.operators.insights import curated_insights
 from adtide.operators.reports import HOURLY, with_hour_in_account_tz
+from adtide.sources.pages import page_records, quarantined_pages
 from tests.landed import insight, page, pages_df
 
 
@@ -39,3 +40,11 @@ def test_only_changed_values_count_as_changes(spark):
     new = [{"targeting": {"b": 2, "a": 1}, "id": "1"}, {"id": "2", "n": 5}]
     pages = pages_df(spark, [page("t", "ads", 1, 0, old), page("t", "ads", 2, 0, new)])
     assert [r["id"] for r in snapshot_changes(pages).select(F.col("id").cast("string")).collect()] == ["2"]
+
+
+def test_only_bodies_that_are_one_json_object_are_used(spark):
+    good = '{"data": [{"id": "1"}]}'
+    bodies = [good, good + " trailing", good + ", " + good, good[:-4], "[" + good + "]", "", '{"error": {}}', " " + good + "\n"]
+    pages = pages_df(spark, [page("t", "ads", 1, i, None, body=body) for i, body in enumerate(bodies)])
+    assert sorted(r["page_no"] for r in page_records(pages).collect()) == [0, 7]
+    assert quarantined_pages(pages).count() == 6
