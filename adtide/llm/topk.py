@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def _as_exact(*parts: np.ndarray) -> list[np.ndarray]:
 
 
 def _best_in_block(block: pa.Table, pivot_ids: np.ndarray, pivots: list[list[int]], k: int) -> pa.Table:
-    width = max([1, *(len(p) for p in pivots), int(max(pa.compute.list_value_length(block["vector"]).to_numpy()))])
+    width = max([1, *(len(p) for p in pivots), int(max(pc.list_value_length(block["vector"]).to_numpy()))])
     table = np.zeros((len(pivots), width), np.int64)
     for row, pivot in zip(table, pivots):
         row[: len(pivot)] = pivot
