@@ -16,22 +16,31 @@ from pyspark.sql import functions as F
 
 from adtide.functions.dates import DEFAULT_ANCHOR, DEFAULT_LAG_DAYS, utc_day
 from adtide.operators import accounts as acc
-from adtide.operators import attribution, audits, dashboards, entities, events, insights, kpis, nested, reports
+from adtide.operators import attribution, audits, dashboards, entities, events, history, insights, kpis, nested, reports
 from adtide.plans import cursor as cur
 from adtide.plans.backfill import backfill_capped_runs as run_backfill
 from adtide.plans.entity_load import entity_snapshot_load as run_entity_load
+from adtide.plans.current_tables import export_counts, export_relational, store_current_tables
+from adtide.plans.history_import import import_history
 from adtide.plans.insights_load import insights_incremental_load as run_insights_load
 from adtide.plans.publish import derby_url, publish_tenant_databases as run_publish
 from adtide.plans.run import register_kpi_views as run_register_views
 from adtide.plans.run import run_load as run_daily
+from adtide.plans.run import stored_table
 from adtide.plans.run import sync_audit as run_sync_audit
 from adtide.plans.warehouse import Warehouse
 from adtide.session import fresh_dir
 from adtide.sources import tables as src
-from adtide.streaming.delivery_stream import incremental_refresh
+from adtide.streaming.attribution_stream import run_attribution_stream
+from adtide.streaming.delivery_stream import refresh_report, run_delivery_stream
+from adtide.streaming.insights_stream import run_insights_stream
+from adtide.streaming.source import landed_files
 
 # Default cap of a backfill run, in days (one month of history per run).
 DEFAULT_BACKFILL_CAP_DAYS = 30
+# Fields that a request without its own list asks for, and the moment that past totals default to.
+DEFAULT_REQUESTED_FIELDS = ("spend", "inline_link_clicks", "country")
+DEFAULT_CUTOFF = dt.datetime(2026, 10, 15)
 
 
 def default_as_of(pages: DataFrame) -> dt.date:
@@ -47,8 +56,14 @@ def _events(spark, d):
     return src.delivery_events(spark, d)
 
 
-def _fact(spark, d):
-    return insights.curated_insights(_pages(spark, d))
+def _current(spark, d, name, warehouse=None):
+    """A curated table, as the daily run stored it in ``warehouse`` or else from the landed pages."""
+    pages = _pages(spark, d)
+    if warehouse:
+        return stored_table(Warehouse(spark, warehouse), name, pages)
+    if name == "insights":
+        return insights.curated_insights(pages)
+    return entities.current_entities(pages)["leads"] if name == "leads" else entities.current_snapshot(pages, name)
 
 
 # Landed pages and curated entities ---------------------------------------------------------
@@ -81,6 +96,28 @@ def curated_insights_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.curated_insights(_pages(spark, tables_dir), "insights_country")
 
 
+def requested_insights(spark: SparkSession, tables_dir: str, fields: Sequence[str] = DEFAULT_REQUESTED_FIELDS,
+                       preset: str = "ads_insights") -> DataFrame:
+    return insights.requested_insights(_pages(spark, tables_dir), fields, preset)
+
+
+def report_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return insights.totals_as_of(_pages(spark, tables_dir), cutoff)
+
+
+def record_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault of every rejected record, in the landed and in the recovered pages."""
+    faults = [
+        insights.record_faults(read(spark, tables_dir)).select(F.lit(name).alias("source_table"), "*")
+        for name, read in (("api_pages", src.api_pages), ("recovered_pages", src.recovered_pages))
+    ]
+    return faults[0].unionByName(faults[1])
+
+
+def entity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.entity_history(_pages(spark, tables_dir))
+
+
 def insights_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.rejects(_pages(spark, tables_dir))
 
@@ -127,99 +164,100 @@ def failed_ad_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Nested data as relational tables ----------------------------------------------------------
 
-def flat_ad_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.flat_ad_sets(curated_ad_sets(spark, tables_dir))
+def flat_ad_sets(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.flat_ad_sets(_current(spark, tables_dir, "ad_sets", warehouse))
 
 
-def ad_set_target_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.ad_set_target_countries(curated_ad_sets(spark, tables_dir))
+def ad_set_target_countries(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.ad_set_target_countries(_current(spark, tables_dir, "ad_sets", warehouse))
 
 
-def flat_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.flat_ads(curated_ads(spark, tables_dir))
+def flat_ads(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.flat_ads(_current(spark, tables_dir, "ads", warehouse))
 
 
-def flat_ad_creatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.flat_ad_creatives(curated_ad_creatives(spark, tables_dir))
+def flat_ad_creatives(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.flat_ad_creatives(_current(spark, tables_dir, "ad_creatives", warehouse))
 
 
-def insight_action_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.insight_action_lists(_fact(spark, tables_dir))
+def insight_action_lists(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.insight_action_lists(_current(spark, tables_dir, "insights", warehouse))
 
 
-def lead_field_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.lead_field_answers(curated_leads(spark, tables_dir))
+def lead_field_answers(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.lead_field_answers(_current(spark, tables_dir, "leads", warehouse))
 
 
-def ad_spec_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.ad_spec_entries(curated_ads(spark, tables_dir))
+def ad_spec_entries(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.ad_spec_entries(_current(spark, tables_dir, "ads", warehouse))
 
 
-def insights_action_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.insights_action_pivot(_fact(spark, tables_dir))
+def insights_action_pivot(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return nested.insights_action_pivot(_current(spark, tables_dir, "insights", warehouse))
 
 
 # KPI views and dashboards -----------------------------------------------------------------
 
-def insights_with_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.insights_with_metrics(_fact(spark, tables_dir))
+def insights_with_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return kpis.insights_with_metrics(_current(spark, tables_dir, "insights", warehouse))
 
 
-def campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.campaign_daily(_fact(spark, tables_dir))
+def campaign_daily(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return kpis.campaign_daily(_current(spark, tables_dir, "insights", warehouse))
 
 
-def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.daily_summary(_fact(spark, tables_dir))
+def daily_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return kpis.daily_summary(_current(spark, tables_dir, "insights", warehouse))
 
 
-def orphan_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.orphan_insights(_fact(spark, tables_dir), curated_ads(spark, tables_dir))
+def orphan_insights(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return dashboards.orphan_insights(_current(spark, tables_dir, "insights", warehouse), _current(spark, tables_dir, "ads", warehouse))
 
 
-def hierarchy_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.hierarchy_mismatches(curated_ads(spark, tables_dir), curated_ad_sets(spark, tables_dir))
+def hierarchy_mismatches(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return dashboards.hierarchy_mismatches(_current(spark, tables_dir, "ads", warehouse), _current(spark, tables_dir, "ad_sets", warehouse))
 
 
-def ads_with_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ads_with_hierarchy(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     return dashboards.ads_with_hierarchy(
-        curated_ads(spark, tables_dir), curated_ad_sets(spark, tables_dir), curated_campaigns(spark, tables_dir)
+        _current(spark, tables_dir, "ads", warehouse), _current(spark, tables_dir, "ad_sets", warehouse), _current(spark, tables_dir, "campaigns", warehouse)
     )
 
 
-def campaign_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.campaign_lifetime_summary(curated_campaigns(spark, tables_dir), _fact(spark, tables_dir))
+def campaign_lifetime_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return dashboards.campaign_lifetime_summary(_current(spark, tables_dir, "campaigns", warehouse), _current(spark, tables_dir, "insights", warehouse))
 
 
-def creative_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.creative_performance(_fact(spark, tables_dir), curated_ads(spark, tables_dir))
+def creative_performance(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return dashboards.creative_performance(_current(spark, tables_dir, "insights", warehouse), _current(spark, tables_dir, "ads", warehouse))
 
 
-def leads_daily_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.leads_daily_by_campaign(curated_leads(spark, tables_dir))
+def leads_daily_by_campaign(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return dashboards.leads_daily_by_campaign(_current(spark, tables_dir, "leads", warehouse))
 
 
-def cost_per_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.cost_per_lead(campaign_daily(spark, tables_dir), leads_daily_by_campaign(spark, tables_dir))
+def cost_per_lead(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return dashboards.cost_per_lead(campaign_daily(spark, tables_dir, warehouse), leads_daily_by_campaign(spark, tables_dir, warehouse))
 
 
-def entity_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entity_status_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     return dashboards.entity_status_counts(
-        curated_campaigns(spark, tables_dir), curated_ad_sets(spark, tables_dir), curated_ads(spark, tables_dir)
+        _current(spark, tables_dir, "campaigns", warehouse), _current(spark, tables_dir, "ad_sets", warehouse), _current(spark, tables_dir, "ads", warehouse)
     )
 
 
-def budget_pacing(spark: SparkSession, tables_dir: str, minor_units: int = dashboards.DEFAULT_MINOR_UNITS) -> DataFrame:
-    return dashboards.budget_pacing(campaign_daily(spark, tables_dir), curated_campaigns(spark, tables_dir), minor_units)
+def budget_pacing(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                  minor_units: int = dashboards.DEFAULT_MINOR_UNITS) -> DataFrame:
+    return dashboards.budget_pacing(campaign_daily(spark, tables_dir, warehouse), _current(spark, tables_dir, "campaigns", warehouse), minor_units)
 
 
-def duplicate_lead_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    leads = curated_leads(spark, tables_dir)
+def duplicate_lead_contacts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    leads = _current(spark, tables_dir, "leads", warehouse)
     return dashboards.duplicate_lead_contacts(nested.lead_field_answers(leads), leads)
 
 
-def off_target_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.off_target_delivery(_events(spark, tables_dir), curated_ad_sets(spark, tables_dir))
+def off_target_delivery(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    return events.off_target_delivery(_events(spark, tables_dir), _current(spark, tables_dir, "ad_sets", warehouse))
 
 
 # Cursor and run windows --------------------------------------------------------------------
@@ -227,7 +265,7 @@ def off_target_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cursor_high_water(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     pages = _pages(spark, tables_dir)
     as_of = as_of or default_as_of(pages)
-    return cur.cursor_high_water(src.tenants(spark, tables_dir), insights.curated_insights(pages), as_of)
+    return cur.cursor_high_water(src.tenants(spark, tables_dir), insights.valid_records(pages), as_of)
 
 
 def lookback_start(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
@@ -244,6 +282,14 @@ def report_windows(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
     return cur.report_windows(lookback_start(spark, tables_dir, as_of), as_of, days, cap)
 
 
+def coverage_gaps(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                  lag_days: int = DEFAULT_LAG_DAYS) -> DataFrame:
+    pages = _pages(spark, tables_dir)
+    as_of = as_of or default_as_of(pages)
+    starts = lookback_start(spark, tables_dir, as_of, lag_days)
+    return cur.coverage_gaps(insights.valid_records(pages), starts, as_of)
+
+
 # Delivery reports from the event log ------------------------------------------------------
 
 def report_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,13 +356,10 @@ def dedupe_delivery_events(spark: SparkSession, tables_dir: str, quarantine: str
 
     By default the quarantine is a fresh folder in the shared checkpoint folder.
     """
-    counted = events.dedupe_with_counts(_events(spark, tables_dir))
+    log = _events(spark, tables_dir)
     quarantine = quarantine or fresh_dir(spark, "event-quarantine")
-    staged = f"{quarantine.rstrip('/')}/counted"
-    counted.write.mode("overwrite").parquet(staged)
-    counted = spark.read.parquet(staged)
-    events.surplus_copies(counted).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/surplus_copies")
-    return counted.drop("copies")
+    events.surplus_copies(log).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/surplus_copies")
+    return events.dedupe_events(log)
 
 
 def approx_reach_by_campaign_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +388,7 @@ def late_beyond_lookback(spark: SparkSession, tables_dir: str, lag_days: int = D
 
 def delivery_report_incremental(spark: SparkSession, tables_dir: str, t1=None, t2=None,
                                 warehouse: str | None = None) -> DataFrame:
-    """Build the stored report through ``t1``, then refresh it with rows received through ``t2``.
+    """Refresh the stored report with rows received through ``t2``; a new one starts at ``t1``.
 
     By default ``t2`` is the latest arrival and ``t1`` thirty days earlier.
     """
@@ -355,8 +398,8 @@ def delivery_report_incremental(spark: SparkSession, tables_dir: str, t1=None, t
     if t1 is None:
         t1 = t2 - dt.timedelta(days=30)
     wh = Warehouse(spark, warehouse or fresh_dir(spark, "delivery-report"))
-    incremental_refresh(spark, ev, wh, None, t1, 0)
-    return incremental_refresh(spark, ev, wh, t1, t2, 1)
+    refresh_report(spark, ev, wh, t1)
+    return refresh_report(spark, ev, wh, t2)
 
 
 # Stateful runs ----------------------------------------------------------------------------
@@ -392,18 +435,19 @@ def backfill_capped_runs(spark: SparkSession, tables_dir: str, cap_days: int = D
 
 
 def run_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, as_of: dt.date | None = None,
-             load_ads: bool = True, load_insights: bool = True, views: bool = True) -> DataFrame:
+             load_ads: bool = True, load_insights: bool = True, views: bool = True,
+             states: dict | None = None) -> DataFrame:
     pages = _pages(spark, tables_dir)
     as_of = as_of or default_as_of(pages)
     wh = _warehouse(spark, warehouse, "run")
     return run_daily(
         spark, src.tenants(spark, tables_dir), src.ad_accounts(spark, tables_dir), pages, wh, as_of,
-        load_ads, load_insights, views,
+        load_ads, load_insights, views, states,
     )
 
 
 def register_kpi_views(spark: SparkSession, tables_dir: str, enabled: bool = True) -> DataFrame:
-    return run_register_views(spark, _fact(spark, tables_dir), enabled)
+    return run_register_views(spark, _current(spark, tables_dir, "insights"), enabled)
 
 
 def sync_audit(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -417,10 +461,57 @@ def sync_audit(spark: SparkSession, tables_dir: str, warehouse: str | None = Non
     return run_sync_audit(spark, wh, tenants, pages, as_of)
 
 
+def history_import(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Fill gaps of the stored fact from pages that an earlier collector saved."""
+    wh = _warehouse(spark, warehouse, "history-import")
+    return import_history(wh, _pages(spark, tables_dir), src.recovered_pages(spark, tables_dir))
+
+
+def monthly_client_report(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The monthly report, read from stored tables; without a ``warehouse`` they are stored first."""
+    if warehouse:
+        tables = {name: _current(spark, tables_dir, name, warehouse) for name in ("insights", "leads")}
+    else:
+        tables = store_current_tables(_warehouse(spark, None, "monthly-report"), _pages(spark, tables_dir))
+    accounts = src.ad_accounts(spark, tables_dir)
+    return dashboards.monthly_client_report(src.tenants(spark, tables_dir), accounts, tables["insights"], tables["leads"])
+
+
+def relational_export(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the curated tables as flat tables with child tables; rows per tenant and table."""
+    wh = _warehouse(spark, warehouse, "relational-export")
+    exported = export_relational(wh, store_current_tables(wh, _pages(spark, tables_dir)))
+    return export_counts(src.tenants(spark, tables_dir), exported)
+
+
 def publish_tenant_databases(spark: SparkSession, tables_dir: str, databases_dir: str | None = None) -> DataFrame:
-    """Publish current tables to one embedded database per tenant (``database_name``)."""
-    pages = _pages(spark, tables_dir)
-    current = entities.current_entities(pages)
-    current["insights"] = insights.curated_insights(pages)
+    """Publish current tables and their child tables to one embedded database per tenant.
+
+    Returns the rows held in each of the six main tables.
+    """
+    wh = _warehouse(spark, None, "publish")
+    exported = export_relational(wh, store_current_tables(wh, _pages(spark, tables_dir)))
     base = databases_dir or fresh_dir(spark, "databases")
-    return run_publish(spark, src.tenants(spark, tables_dir), current, derby_url(base))
+    written = run_publish(spark, src.tenants(spark, tables_dir), {name: rows for name, (rows, _) in exported.items()}, derby_url(base))
+    return written.where(F.col("table_name").isin([name for name, (_, parent) in exported.items() if parent is None]))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def insights_stream_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The insights fact kept current from landed pages as they arrive."""
+    wh = _warehouse(spark, warehouse, "insights-stream")
+    fact = run_insights_stream(spark, landed_files(tables_dir, "api_pages"), _pages(spark, tables_dir).schema, wh)
+    return fact.select(*insights.FACT_KEY, "impressions", "clicks", "reach", "spend", "load_id")
+
+
+def stream_delivery_daily(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The daily delivery report kept current from the event stream."""
+    wh = _warehouse(spark, warehouse, "delivery-stream")
+    return run_delivery_stream(spark, landed_files(tables_dir, "delivery_events"), _events(spark, tables_dir).schema, wh)
+
+
+def stream_attribution_daily(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Conversion attribution kept current from the event stream."""
+    wh = _warehouse(spark, warehouse, "attribution-stream")
+    return run_attribution_stream(spark, landed_files(tables_dir, "delivery_events"), _events(spark, tables_dir).schema, wh)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtide.functions.dates import utc_day
 from adtide.functions.ratios import exact_ratio
+from adtide.operators.accounts import resolve_accounts
 from adtide.operators.entities import filter_status
+from adtide.operators.nested import action_total
 
 # Minor currency units per unit: budgets arrive in cents.
 DEFAULT_MINOR_UNITS = 100
@@ -180,3 +182,33 @@ def duplicate_lead_contacts(answers: DataFrame, leads: DataFrame) -> DataFrame:
         )
         .where(F.col("leads") >= 2)
     )
+
+
+def monthly_client_report(tenants: DataFrame, accounts: DataFrame, fact: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per tenant and calendar month: delivery, leads, purchases, return on spend, and the change of
+    spend from the month before. The currency is that of the tenant's own ad account."""
+    money = "decimal(28,6)"
+    sums = {"impressions": "bigint", "clicks": "bigint", "spend": money, "leads": "bigint", "purchases": money, "purchase_value": money}
+    delivered = fact.select(
+        "tenant_id", F.trunc("date_start", "month").alias("month"), "impressions", "clicks", "spend", F.lit(0).alias("leads"),
+        action_total(F.col("actions"), "purchase").alias("purchases"),
+        action_total(F.col("action_values"), "purchase").alias("purchase_value"),
+    )
+    answered = leads.where(F.col("created_time").isNotNull()).select(
+        "tenant_id", F.trunc(utc_day(F.col("created_time")), "month").alias("month"), F.lit(1).alias("leads")
+    )
+    months = delivered.unionByName(answered, allowMissingColumns=True).groupBy("tenant_id", "month").agg(
+        *[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()]
+    )
+    before = F.lag(F.struct("month", "spend")).over(Window.partitionBy("tenant_id").orderBy("month"))
+    last = F.when(before["month"] == F.add_months("month", -1), before["spend"])
+    months = months.withColumn("last_spend", last)
+
+    own = resolve_accounts(tenants, accounts).where("matched").select("tenant_id", "list_position", F.col("matched_id").alias("id"))
+    currencies = accounts.join(own, ["tenant_id", "list_position", "id"]).groupBy("tenant_id").agg(F.min("currency").alias("currency"))
+    ratio = lambda n, d: exact_ratio(n, d, 4, "decimal(28,4)")
+    return months.join(tenants.select("tenant_id", "client_name"), "tenant_id").join(currencies, "tenant_id", "left").select(
+        "tenant_id", "month", "client_name", "currency", *sums,
+        ratio(F.col("purchase_value"), F.col("spend")).alias("roas"),
+        ratio(F.col("spend") - F.col("last_spend"), F.col("last_spend")).alias("spend_change"),
+    )

@@ -20,25 +20,18 @@ _US_PER_SECOND = 1_000_000
 _US_PER_DAY = 86_400_000_000
 
 
-def dedupe_with_counts(events: DataFrame) -> DataFrame:
-    """One row per event_id with every column and ``copies``: how many times it was delivered.
+def dedupe_events(events: DataFrame) -> DataFrame:
+    """The event log without redelivered copies, all columns unchanged.
 
-    A single shuffle on event_id; ``any_value`` is exact because copies are identical rows.
+    Copies are identical rows, so grouping by every column finds them without sorting.
     """
-    cols = [c for c in events.columns if c != "event_id"]
-    return events.groupBy("event_id").agg(
-        *[F.any_value(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")
-    ).select(*events.columns, "copies")
-
-
-def dedupe_events(events: DataFrame) -> DataFrame:
-    """The event log without redelivered copies, all columns unchanged."""
-    return dedupe_with_counts(events).drop("copies")
+    return events.distinct()
 
 
-def surplus_copies(deduped_with_counts: DataFrame) -> DataFrame:
-    """Quarantine view: event ids delivered more than once, with the copy count."""
-    return deduped_with_counts.where(F.col("copies") > 1).select(
+def surplus_copies(events: DataFrame) -> DataFrame:
+    """Event ids delivered more than once, with the copy count; reads two columns."""
+    copies = events.groupBy("event_id", "tenant_id").agg(F.count("*").alias("copies"))
+    return copies.where(F.col("copies") > 1).select(
         "event_id", "tenant_id", "copies", (F.col("copies") - 1).alias("surplus")
     )
 

@@ -256,11 +256,3 @@ def report_action_costs(events: DataFrame) -> DataFrame:
             exact_ratio(F.col("actions"), F.col("_day_imps"), 6, out, factor=100),
         ).cast(out).alias("website_ctr"),
     )
-
-
-def preset_dimensions(preset: str) -> list[str]:
-    return list(PRESETS[preset])
-
-
-def column_or(name: str) -> Column:
-    return F.col(name)

@@ -15,14 +15,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtide.functions.dates import DEFAULT_LAG_DAYS
-from adtide.operators.insights import latest_per_key, merge_key, valid_records
+from adtide.operators.insights import valid_records
 from adtide.plans.cursor import cursor_high_water, lookback_start
-from adtide.plans.insights_load import read_fact, stored_columns
+from adtide.plans.insights_load import as_stored, latest_stored, read_fact, within_days
 from adtide.plans.warehouse import Warehouse
 
 
+def _last_round(wh: Warehouse, *state_dir: str) -> int | None:
+    """The last round whose resume days were stored, or None before the first."""
+    state = T.StructType([T.StructField("tenant_id", T.StringType()), T.StructField("round", T.IntegerType())])
+    return wh.read(state, *state_dir).agg(F.max("round")).first()[0]
+
+
 def backfill_capped_runs(
     spark: SparkSession,
     tenants: DataFrame,
@@ -39,9 +46,12 @@ def backfill_capped_runs(
     """
     if cap_days <= lag_days + 1:
         raise ValueError(f"cap of {cap_days} days cannot advance past a {lag_days}-day lookback")
-    key = merge_key(resource)
-    records = valid_records(pages, resource).select(*stored_columns(resource))
-    schema = records.schema
+    # parsed once; every round reads only the days it covers
+    records_dir = ("backfill", "staging", f"records-{wh.new_run_id()}")
+    typed = as_stored(valid_records(pages, resource), resource)
+    schema = typed.schema
+    typed.hint("rebalance", "date_start").write.partitionBy("date_start").parquet(wh.path(*records_dir))
+    records = wh.read(schema, *records_dir)
     fact_path = ("backfill", "fact", resource)
     state_dir = ("backfill", "state")
 
@@ -49,8 +59,10 @@ def backfill_capped_runs(
     first = lookback_start(cursor_high_water(tenants, empty, as_of), as_of, lag_days).select(
         "tenant_id", F.col("start_date").alias("next_start"), F.lit(0).cast("bigint").alias("rounds")
     )
-    round_no = 0
-    first.write.mode("overwrite").parquet(wh.path(*state_dir, f"round={round_no}"))
+    round_no = _last_round(wh, *state_dir)
+    if round_no is None:
+        round_no = 0
+        first.write.mode("overwrite").parquet(wh.path(*state_dir, f"round={round_no}"))
     while True:
         state = spark.read.parquet(wh.path(*state_dir, f"round={round_no}"))
         active = state.where(F.col("next_start") <= F.lit(as_of))
@@ -60,19 +72,19 @@ def backfill_capped_runs(
             "tenant_id", F.col("next_start").alias("_since"),
             F.least(F.date_add("next_start", cap_days - 1), F.lit(as_of)).alias("_until"),
         )
-        batch = records.join(window, "tenant_id").where(
+        days = window.agg(F.min("_since"), F.max("_until")).first()
+        batch = records.where(F.col("date_start").between(*days)).join(window, "tenant_id").where(
             F.col("date_start").between(F.col("_since"), F.col("_until"))
         ).select(*schema.names)
         stored = wh.read(schema, *fact_path)
         touched = batch.select("tenant_id", "date_start").distinct()
-        merged = latest_per_key(
-            stored.join(touched, ["tenant_id", "date_start"], "left_semi").unionByName(batch), key
-        ).select(*schema.names)
+        previous = within_days(stored, touched).join(touched, ["tenant_id", "date_start"], "left_semi")
+        merged = latest_stored(previous.unionByName(batch), resource).select(*schema.names)
         stage = wh.path("backfill", "staging", f"round={round_no + 1}")
         merged.write.mode("overwrite").parquet(stage)
         (
             spark.read.parquet(stage)
-            .repartition("tenant_id", "date_start")
+            .hint("rebalance", "tenant_id", "date_start")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("tenant_id", "date_start")

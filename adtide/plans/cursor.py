@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtide.functions.dates import DEFAULT_INITIAL_LOAD_DAYS, DEFAULT_LAG_DAYS, RETENTION_MONTHS, as_date
@@ -53,3 +53,24 @@ def report_windows(starts: DataFrame, as_of, days: int = 1, cap: int | None = No
         F.date_add(F.col("start_date"), F.col("window_pos") * days).alias("since"),
         F.date_add(F.col("start_date"), F.col("window_pos") * days + days - 1).alias("until"),
     )
+
+
+def coverage_gaps(days: DataFrame, starts: DataFrame, as_of) -> DataFrame:
+    """Runs of days without data per tenant, from its first loaded day through ``as_of``.
+
+    ``days`` holds the loaded ``tenant_id, date_start``. ``unreachable_days`` counts the days before
+    the lookback start, which the next run will not ask for.
+    """
+    end = as_date(as_of)
+    loaded = days.select("tenant_id", "date_start").where(F.col("date_start") <= end).distinct()
+    following = F.lead("date_start").over(Window.partitionBy("tenant_id").orderBy("date_start"))
+    gaps = loaded.withColumn("next", F.coalesce(following, F.date_add(end, 1))).select(
+        "tenant_id",
+        F.date_add("date_start", 1).alias("gap_start"),
+        F.date_sub("next", 1).alias("gap_end"),
+        (F.datediff("next", "date_start") - 1).alias("days"),
+    )
+    unreachable = F.greatest(F.lit(0), F.least(F.col("days"), F.datediff("start_date", "gap_start")))
+    return gaps.where("days > 0").join(starts.select("tenant_id", "start_date"), "tenant_id").select(
+        "tenant_id", "gap_start", "gap_end", "days", unreachable.alias("unreachable_days")
+    )

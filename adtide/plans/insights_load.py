@@ -46,11 +46,32 @@ MERGES_SCHEMA = T.StructType(
     ]
 )
 # Columns kept with each stored fact row so a later merge can order versions of a key.
-ORDER_COLUMNS = ["page_no", "position"]
+ORDER_COLUMNS = ["page_no", "position", "recovered"]
 
 
-def stored_columns(resource: str) -> list[str]:
-    return fact_columns(resource) + ORDER_COLUMNS
+def as_stored(rows: DataFrame, resource: str, recovered: bool = False) -> DataFrame:
+    """Typed records with the columns of the stored fact.
+
+    ``recovered`` marks rows that fill gaps: they give way to any other row of their key.
+    """
+    return rows.withColumn("recovered", F.lit(recovered)).select(*fact_columns(resource), *ORDER_COLUMNS)
+
+
+def latest_stored(rows: DataFrame, resource: str) -> DataFrame:
+    """The row that stands for each key of the stored fact."""
+    return latest_per_key(rows, merge_key(resource), F.coalesce("recovered", F.lit(False)))
+
+
+def within_days(stored: DataFrame, touched: DataFrame, day: str = "date_start") -> DataFrame:
+    """Stored rows of the touched days. The days, a list no longer than the calendar, go into the
+    filter as values, so that only their partitions are read."""
+    days = [row[0] for row in touched.select(day).distinct().collect()]
+    return stored.where(F.col(day).isin(days))
+
+
+def applied_loads(wh: Warehouse, resource: str) -> DataFrame:
+    """``tenant_id, load_id`` of the loads already merged."""
+    return wh.read(APPLIED_SCHEMA, "registry", "applied_loads").where(F.col("resource") == resource).select("tenant_id", "load_id")
 
 
 def read_fact(wh: Warehouse, resource: str = "insights", schema: T.StructType | None = None) -> DataFrame:
@@ -111,7 +132,7 @@ def _append_once(wh: Warehouse, rows: DataFrame, run_id: str, *parts: str) -> No
 def replace_partitions(wh: Warehouse, resource: str, merged: DataFrame) -> None:
     """The merged rows replace the fact's partitions of their tenants and days."""
     (
-        merged.repartition("tenant_id", "date_start")
+        merged.hint("rebalance", "tenant_id", "date_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tenant_id", "date_start")
@@ -129,6 +150,24 @@ def finish_merge(wh: Warehouse, resource: str, run_id: str) -> None:
     _record_state(wh, resource, run_id, "finished")
 
 
+def commit_merge(wh: Warehouse, resource: str, run_id: str, pages: DataFrame, typed: DataFrame, merged: DataFrame) -> None:
+    """Stages the merged partitions with the loads, rejects and unusable pages, then applies them."""
+    run = F.lit(run_id).alias("run_id")
+    staged = {
+        "merged": merged,
+        "quarantined": quarantined_pages(pages, [resource]).select("*", run),
+        "rejected": typed.where(F.col("reject").isNotNull()).select(
+            "tenant_id", "resource", "load_id", "page_no", F.col("position").cast("int").alias("position"),
+            "reject.failed_column", "reject.reason", "reject.raw_value", run,
+        ),
+        "applied": pages.select("tenant_id", F.lit(resource).alias("resource"), "load_id", run).distinct(),
+    }
+    for name, rows in staged.items():
+        rows.write.mode("overwrite").parquet(wh.path("staging", run_id, resource, name))
+    _record_state(wh, resource, run_id, "pending")
+    finish_merge(wh, resource, run_id)
+
+
 def finish_pending_merges(wh: Warehouse, resource: str) -> None:
     """Finishes runs that stopped after staging. With one writer at a time there is one at most."""
     merges = wh.read(MERGES_SCHEMA, "registry", "merges").where(F.col("resource") == resource)
@@ -156,14 +195,13 @@ def insights_incremental_load(
     run_id = wh.new_run_id()
     stage = wh.path("staging", run_id, resource)
     key = merge_key(resource)
-    applied = wh.read(APPLIED_SCHEMA, "registry", "applied_loads").where(F.col("resource") == resource)
     landed_loads = (
         pages.where((F.col("resource") == resource) & (utc_day(F.col("landed_at")) <= F.lit(as_of)))
         .groupBy("tenant_id", "load_id")
         .agg(F.least(utc_day(F.min("landed_at")), F.lit(as_of)).alias("run_day"))
         .join(tenants.select("tenant_id"), "tenant_id", "left_semi")
     )
-    landed_loads.join(applied.select("tenant_id", "load_id"), ["tenant_id", "load_id"], "left_anti").write.mode(
+    landed_loads.join(applied_loads(wh, resource), ["tenant_id", "load_id"], "left_anti").write.mode(
         "overwrite"
     ).parquet(f"{stage}/new_loads")
     new_loads = spark.read.parquet(f"{stage}/new_loads")
@@ -174,7 +212,7 @@ def insights_incremental_load(
     typed = spark.read.parquet(f"{stage}/typed")
     valid = typed.where(F.col("reject").isNull()).drop("reject", "resource")
     in_load = latest_per_key(valid, key + ["load_id"])
-    schema = in_load.select(*stored_columns(resource)).schema
+    schema = as_stored(in_load, resource).schema
     stored = read_fact(wh, resource, schema)
     stored_cursor = stored.groupBy("tenant_id").agg(F.max("date_start").alias("stored_cursor"))
     history = tenants.select(
@@ -187,26 +225,14 @@ def insights_incremental_load(
         .join(stored_cursor, "tenant_id", "left")
         .join(history, "tenant_id", "inner")
     )
-    in_load.join(_thresholds(per_load, lag_days), ["tenant_id", "load_id"]).where(
+    in_time = in_load.join(_thresholds(per_load, lag_days), ["tenant_id", "load_id"]).where(
         F.col("date_start") >= F.col("threshold")
-    ).select(*stored_columns(resource)).write.mode("overwrite").parquet(f"{stage}/kept")
+    )
+    as_stored(in_time, resource).write.mode("overwrite").parquet(f"{stage}/kept")
     kept = spark.read.parquet(f"{stage}/kept")
     touched = kept.select("tenant_id", "date_start").distinct()
-    previous = stored.join(touched, ["tenant_id", "date_start"], "left_semi")
-    latest_per_key(previous.unionByName(kept), key).select(*stored_columns(resource)).write.mode(
-        "overwrite"
-    ).parquet(f"{stage}/merged")
-
-    quarantined_pages(new_pages).withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{stage}/quarantined")
-    typed.where(F.col("reject").isNotNull()).select(
-        "tenant_id", "resource", "load_id", "page_no", F.col("position").cast("int").alias("position"),
-        "reject.failed_column", "reject.reason", "reject.raw_value", F.lit(run_id).alias("run_id"),
-    ).write.mode("overwrite").parquet(f"{stage}/rejected")
-    new_loads.select(
-        "tenant_id", F.lit(resource).alias("resource"), "load_id", F.lit(run_id).alias("run_id")
-    ).write.mode("overwrite").parquet(f"{stage}/applied")
-    _record_state(wh, resource, run_id, "pending")
-    finish_merge(wh, resource, run_id)
+    previous = within_days(stored, touched).join(touched, ["tenant_id", "date_start"], "left_semi")
+    commit_merge(wh, resource, run_id, new_pages, typed, latest_stored(previous.unionByName(kept), resource))
 
     counts = new_loads.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("loads_applied"))
     merged_rows = kept.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows_merged"))

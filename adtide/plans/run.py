@@ -21,10 +21,10 @@ from adtide.operators.insights import valid_records
 from adtide.plans.entity_load import SNAPSHOT_REGISTRY, current_table, entity_schemas, entity_snapshot_load
 from adtide.plans.insights_load import (
     APPLIED_SCHEMA,
+    as_stored,
     curated_view,
     insights_incremental_load,
     read_fact,
-    stored_columns,
 )
 from adtide.plans.warehouse import Warehouse
 from adtide.sources.pages import ENTITY_RESOURCES
@@ -57,7 +57,14 @@ def register_kpi_views(spark: SparkSession, fact: DataFrame, enabled: bool = Tru
 
 def fact_schema(pages: DataFrame) -> T.StructType:
     """Schema of the stored insights fact (from the typing plan; no data is read)."""
-    return valid_records(pages.limit(0)).select(*stored_columns("insights")).schema
+    return as_stored(valid_records(pages.limit(0)), "insights").schema
+
+
+def stored_table(wh: Warehouse, name: str, pages: DataFrame) -> DataFrame:
+    """A curated table as the daily run last stored it; ``pages`` only gives the schema."""
+    if name == "insights":
+        return curated_view(read_fact(wh, "insights", fact_schema(pages)))
+    return current_table(wh, name, entity_schemas(pages)[name])
 
 
 def table_counts(wh: Warehouse, pages: DataFrame, schema: T.StructType) -> DataFrame:

@@ -127,6 +127,14 @@ INSIGHT_IDS = ("campaign_id", "adset_id", "ad_id")
 # Breakdown dimensions a landed insights resource carries beyond the ad-day key.
 INSIGHT_DIMENSIONS = {"insights": (), "insights_country": ("country",)}
 
+# Breakdown dimensions that a list of requested fields may name; they are not measures.
+DIMENSION_FIELDS = (
+    "age", "gender", "country", "region", "dma", "placement", "publisher_platform", "platform_position",
+    "impression_device", "hourly_stats_aggregated_by_advertiser_time_zone",
+)
+# The landed resource that holds each report preset.
+PRESET_RESOURCES = {"ads_insights": "insights", "ads_insights_country": "insights_country"}
+
 LANDED_INSIGHT = T.StructType(
     _strings(*(n for n, _ in INSIGHT_SCALARS), *(n for n, _ in INSIGHT_ADDED), "country")
     + [T.StructField(n, T.ArrayType(_ACTION_RAW)) for n in ACTION_LISTS]

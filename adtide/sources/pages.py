@@ -20,8 +20,6 @@ ENTITY_RESOURCES = ("campaigns", "ad_sets", "ads", "ad_creatives", "leads")
 INSIGHT_RESOURCES = ("insights", "insights_country")
 PAGE_KEY = ("tenant_id", "resource", "load_id", "page_no")
 
-# Body envelope: records stay raw JSON text until the resource's own schema types them.
-_ENVELOPE = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 _REQUEST = T.StructType(
     [
         T.StructField("level", T.StringType()),
@@ -38,16 +36,33 @@ def _only(pages: DataFrame, resources: Iterable[str] | None) -> DataFrame:
     return pages.where(F.col("resource").isin(list(resources)))
 
 
-def _records(body: Column) -> Column:
-    """The page's records; NULL unless the body is one JSON object and nothing else.
+def _data(body: Column, record: T.DataType) -> Column:
+    """The ``data`` list of a body that is one JSON object and nothing else, NULL otherwise.
 
-    Read as the only element of a list, so that text after the object is an error too.
+    Read as the only element of a list, so that text after the object is an error too. The
+    parsed list is passed on through a one-element array, which keeps Spark from parsing again
+    for each use.
     """
-    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(_ENVELOPE))
-    return F.when(F.size(read) == 1, read[0]["data"])
+    page = T.StructType([T.StructField("data", T.ArrayType(record))])
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(page))
+    return F.get(F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, found[0]["data"])), F.lit(0))
 
 
-def ranked_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> DataFrame:
+def _records(body: Column, record: T.DataType) -> Column:
+    """The page's records, typed in the same parse.
+
+    A record that isn't an object voids a typed list, so only then is the page read as text and
+    each record typed by itself.
+    """
+    if isinstance(record, T.StringType):
+        return _data(body, record)
+    one_by_one = F.transform(_data(body, T.StringType()), lambda text: F.from_json(text, record))
+    return F.coalesce(_data(body, record), one_by_one)
+
+
+def ranked_pages(
+    pages: DataFrame, resources: Iterable[str] | None = None, record: T.DataType = T.StringType()
+) -> DataFrame:
     """Every landed page row with ``records`` (NULL when malformed), ``valid`` and ``copy_rank``.
 
     ``copy_rank`` is 1 for the copy a page's records come from: valid before invalid, then the
@@ -59,7 +74,7 @@ def ranked_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> Da
         "landed_at",
         "request",
         F.length("body").alias("body_length"),
-        _records(F.col("body")).alias("records"),
+        _records(F.col("body"), record).alias("records"),
         F.xxhash64("body").alias("_body_hash"),
     )
     parsed = parsed.withColumn("valid", F.col("records").isNotNull())
@@ -69,18 +84,22 @@ def ranked_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> Da
     return parsed.withColumn("copy_rank", F.row_number().over(order)).drop("_body_hash")
 
 
-def used_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> DataFrame:
+def used_pages(
+    pages: DataFrame, resources: Iterable[str] | None = None, record: T.DataType = T.StringType()
+) -> DataFrame:
     """The one usable copy of each page."""
-    return ranked_pages(pages, resources).where(F.col("valid") & (F.col("copy_rank") == 1))
+    return ranked_pages(pages, resources, record).where(F.col("valid") & (F.col("copy_rank") == 1))
 
 
-def page_records(pages: DataFrame, resources: Iterable[str] | None = None) -> DataFrame:
-    """One row per record of the usable pages: page key, ``position`` and raw ``record`` JSON.
+def page_records(
+    pages: DataFrame, resources: Iterable[str] | None = None, record: T.DataType = T.StringType()
+) -> DataFrame:
+    """One row per record of the usable pages: page key, ``position`` and ``record``.
 
-    An empty page yields no rows. ``since``/``until`` come from the page's report request
+    Records are JSON text unless ``record`` names the type to read them as. An empty page yields no rows. ``since``/``until`` come from the page's report request
     (NULL for entity pages).
     """
-    used = used_pages(pages, resources)
+    used = used_pages(pages, resources, record)
     request = F.from_json("request", _REQUEST)
     return used.select(
         *PAGE_KEY,
@@ -112,8 +131,3 @@ def latest_entity_loads(pages: DataFrame) -> DataFrame:
         .groupBy("tenant_id")
         .agg(F.max("load_id").alias("load_id"))
     )
-
-
-def record_field(record: Column, name: str) -> Column:
-    """A top-level field of a raw JSON record as text (strings unquoted)."""
-    return F.from_json(record, T.MapType(T.StringType(), T.StringType()))[name]

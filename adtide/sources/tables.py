@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED_TABLES = ("tenants", "ad_accounts", "api_pages", "delivery_events", "lookup_responses")
+LANDED_TABLES = ("tenants", "ad_accounts", "api_pages", "delivery_events", "lookup_responses", "recovered_pages")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,7 @@ def delivery_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lookup_responses")
+
+
+def recovered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "recovered_pages")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtide.operators.attribution import MAX_WINDOW_DAYS, report_attribution
+from adtide.plans.insights_load import within_days
 from adtide.plans.warehouse import Warehouse
 from adtide.streaming.event_store import add_batch, overwrite_days, stored_events
+from adtide.streaming.source import FILES_PER_BATCH, run_stream
 
 EVENTS = "attribution_events"
 REPORT = "attribution_report"
@@ -39,30 +41,20 @@ def apply_events(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     needed = days.select(
         F.explode(F.sequence(F.date_sub("date_start", MAX_WINDOW_DAYS + 1), F.col("date_start"))).alias("event_day")
     ).distinct()
-    events = stored_events(wh, EVENTS, batch.schema).join(needed, "event_day", "left_semi")
+    events = within_days(stored_events(wh, EVENTS, batch.schema), needed, "event_day")
     report = report_attribution(events.drop("event_day", "batch_id")).join(days, "date_start", "left_semi")
     overwrite_days(spark, report, wh, REPORT, wh.path("staging", REPORT, f"batch-{batch_id}"))
 
 
 def run_attribution_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     events_schema: T.StructType,
     wh: Warehouse,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    stream = (
-        spark.readStream.schema(events_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: apply_events(spark, wh, df, batch_id))
-        .option("checkpointLocation", checkpoint or wh.path("checkpoints", REPORT))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    apply = lambda events, batch_id: apply_events(spark, wh, events, batch_id)
+    run_stream(spark, source, events_schema, apply, checkpoint or wh.path("checkpoints", REPORT), files_per_batch)
     empty = report_attribution(spark.createDataFrame([], events_schema)).schema
     return wh.read(empty, REPORT).select(*empty.names)

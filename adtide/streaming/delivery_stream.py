@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtide.operators.reports import ad_report
+from adtide.plans.insights_load import within_days
 from adtide.plans.warehouse import Warehouse
 from adtide.streaming.event_store import add_batch, overwrite_days, stored_events
+from adtide.streaming.source import FILES_PER_BATCH, run_stream
 
 EVENTS = "stream_events"
 REPORT = "delivery_report"
+REFRESHES = T.StructType([T.StructField("until", T.TimestampType()), T.StructField("batch_id", T.LongType())])
 
 
 def refresh_days(spark: SparkSession, wh: Warehouse, days: DataFrame, events_schema: T.StructType, tag: str) -> None:
     """Recompute the stored report for ``days`` from the stored events of those days."""
-    events = stored_events(wh, EVENTS, events_schema).join(days, "event_day", "left_semi")
+    events = within_days(stored_events(wh, EVENTS, events_schema), days, "event_day")
     report = ad_report(events.drop("event_day", "batch_id"))
     overwrite_days(spark, report, wh, REPORT, wh.path("staging", REPORT, tag))
 
@@ -36,25 +39,15 @@ def apply_events(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
 
 def run_delivery_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     events_schema: T.StructType,
     wh: Warehouse,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Consume every event file in ``source_dir`` (arrival order) and return the stored report."""
-    stream = (
-        spark.readStream.schema(events_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: apply_events(spark, wh, df, batch_id))
-        .option("checkpointLocation", checkpoint or wh.path("checkpoints", REPORT))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Consume the event files of ``source`` in arrival order and return the stored report."""
+    apply = lambda events, batch_id: apply_events(spark, wh, events, batch_id)
+    run_stream(spark, source, events_schema, apply, checkpoint or wh.path("checkpoints", REPORT), files_per_batch)
     return read_report(wh, events_schema)
 
 
@@ -64,15 +57,17 @@ def read_report(wh: Warehouse, events_schema: T.StructType) -> DataFrame:
     return wh.read(empty, REPORT).select(*cols)
 
 
-def incremental_refresh(
-    spark: SparkSession, events: DataFrame, wh: Warehouse, since, until, batch_id: int
-) -> DataFrame:
-    """Batch refresh: add rows received in (since, until], rewrite only the days they touch.
+def refresh_report(spark: SparkSession, events: DataFrame, wh: Warehouse, until) -> DataFrame:
+    """Adds the rows received since the last refresh through ``until``; only their days are rewritten.
 
-    ``since`` None means from the beginning. A rerun with the same ``until`` changes nothing.
+    The first refresh takes all earlier rows. One through a time already covered changes nothing.
     """
-    window = F.col("received_at") <= F.lit(until)
-    if since is not None:
-        window = window & (F.col("received_at") > F.lit(since))
-    apply_events(spark, wh, events.where(window), batch_id)
+    done = wh.read(REFRESHES, "registry", "refreshes").agg(F.max(F.struct("until", "batch_id"))).first()[0]
+    if done is None or done["until"] < until:
+        batch_id = 0 if done is None else done["batch_id"] + 1
+        new = F.col("received_at") <= F.lit(until)
+        if done is not None:
+            new &= F.col("received_at") > F.lit(done["until"])
+        apply_events(spark, wh, events.where(new), batch_id)
+        spark.createDataFrame([(until, batch_id)], REFRESHES).coalesce(1).write.mode("append").parquet(wh.path("registry", "refreshes"))
     return read_report(wh, events.schema)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtide.functions.dates import utc_day
+from adtide.plans.insights_load import within_days
 from adtide.plans.warehouse import Warehouse
 
 
@@ -25,17 +26,13 @@ def stored_schema(events_schema: T.StructType) -> T.StructType:
 def add_batch(wh: Warehouse, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Store the batch's new distinct events; returns the distinct days the batch touched."""
     schema = stored_schema(batch.schema)
-    incoming = batch.dropDuplicates(["event_id"]).withColumn("event_day", utc_day(F.col("event_time")))
-    days = incoming.select("event_day").distinct()
-    earlier = (
-        wh.read(schema, name)
-        .where(F.col("batch_id") < F.lit(batch_id))
-        .join(days, "event_day", "left_semi")
-        .select("event_id")
-    )
-    fresh = incoming.join(earlier, "event_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    dated = batch.withColumn("event_day", utc_day(F.col("event_time")))
+    days = dated.select("event_day").distinct()
+    earlier = within_days(wh.read(schema, name), days, "event_day").where(F.col("batch_id") < F.lit(batch_id)).select("event_id")
+    fresh = dated.distinct().join(earlier, "event_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
         fresh.select(*schema.names)
+        .hint("rebalance", "event_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_day", "batch_id")
@@ -53,7 +50,7 @@ def overwrite_days(spark: SparkSession, df: DataFrame, wh: Warehouse, name: str,
     df.write.mode("overwrite").parquet(stage)
     (
         spark.read.parquet(stage)
-        .repartition("date_start")
+        .hint("rebalance", "date_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date_start")

@@ -1,72 +1,71 @@
 """The insights load driven as a stream over landed pages.
 
-Each micro-batch merges the valid records of its pages into the stored fact under the fact's
-rules: newest load wins per key, then the last record in page order, whatever order the pages
-arrive in. The stored fact keeps each row's load, page and position so later batches can order
-versions; merging is idempotent, so a replayed batch changes nothing.
+Every micro-batch stores the valid records of its pages with the page's landing time, then works
+out the fact again for the days it touched, from the newest copy of each page and by the fact's own
+rules. So the order of arrival doesn't matter, a page that lands again with other values or fewer
+records replaces its earlier copy whole, and a replayed batch writes the same rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtide.operators.insights import latest_per_key, merge_key, valid_records
-from adtide.plans.insights_load import curated_view, read_fact, stored_columns
+from adtide.operators.insights import fact_columns, latest_per_key, merge_key, valid_records
+from adtide.plans.insights_load import within_days
 from adtide.plans.warehouse import Warehouse
+from adtide.sources.pages import used_pages
+from adtide.streaming.event_store import overwrite_days
+from adtide.streaming.source import FILES_PER_BATCH, run_stream
 
-FACT = ("stream_fact",)
+RECORDS, PAGES, FACT = "stream_records", "stream_pages", "stream_fact"
+_PAGE = ["tenant_id", "load_id", "page_no"]
+
+
+def _records(pages: DataFrame, resource: str, batch_id: int) -> DataFrame:
+    columns = [*fact_columns(resource), "page_no", "position", "landed_at"]
+    return valid_records(pages, resource).select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+
+def _store(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Writes a batch's rows; a replay of the batch replaces them."""
+    rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def merge_pages(spark: SparkSession, wh: Warehouse, pages: DataFrame, batch_id: int, resource: str = "insights") -> None:
-    key = merge_key(resource)
-    rows = valid_records(pages, resource).select(*stored_columns(resource))
-    schema = rows.schema
-    stored = wh.read(schema, *FACT, resource)
-    touched = rows.select("tenant_id", "date_start").distinct()
-    merged = latest_per_key(
-        stored.join(touched, ["tenant_id", "date_start"], "left_semi").unionByName(rows), key
-    ).select(*schema.names)
-    stage = wh.path("staging", "stream_fact", f"batch-{batch_id}")
-    merged.write.mode("overwrite").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .repartition("tenant_id", "date_start")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tenant_id", "date_start")
-        .parquet(wh.path(*FACT, resource))
-    )
+    own = F.col("batch_id") == batch_id
+    rows = _records(pages, resource, batch_id)
+    _store(rows, wh.path(RECORDS, resource), "date_start", "batch_id")
+    stored = wh.read(rows.schema, RECORDS, resource)
+
+    # the days of each page tell which ones a newer copy touches, also where it has fewer records
+    days = stored.where(own).groupBy(*_PAGE).agg(F.collect_set("date_start").alias("days"))
+    seen = used_pages(pages, [resource]).select(*_PAGE, "landed_at").join(days, _PAGE, "left")
+    seen = seen.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _store(seen, wh.path(PAGES, resource), "batch_id")
+    known = wh.read(seen.schema, PAGES, resource)
+    touched = known.join(known.where(own).select(*_PAGE), _PAGE, "left_semi").select(F.explode("days").alias("date_start")).distinct()
+
+    newest = known.groupBy(*_PAGE).agg(F.max(F.struct("landed_at", "batch_id")).alias("copy")).select(*_PAGE, "copy.*")
+    current = within_days(stored, touched).join(newest, [*_PAGE, "landed_at", "batch_id"], "left_semi")
+    merged = latest_per_key(current, merge_key(resource))
+    # an empty row a day, so that a day left without records is replaced too
+    merged = merged.unionByName(touched, allowMissingColumns=True)
+    overwrite_days(spark, merged, wh, f"{FACT}/{resource}", wh.path("staging", FACT, f"{resource}-{batch_id}"))
 
 
 def run_insights_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     pages_schema: T.StructType,
     wh: Warehouse,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     resource: str = "insights",
 ) -> DataFrame:
-    """Consume landed page files in ``source_dir`` and return the merged fact."""
-    stream = (
-        spark.readStream.schema(pages_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_pages(spark, wh, df, batch_id, resource))
-        .option("checkpointLocation", checkpoint or wh.path("checkpoints", "stream_fact"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = valid_records(spark.createDataFrame([], pages_schema), resource).select(*stored_columns(resource)).schema
-    return curated_view(read_fact_at(wh, resource, schema), resource)
-
-
-def read_fact_at(wh: Warehouse, resource: str, schema: T.StructType) -> DataFrame:
-    return wh.read(schema, *FACT, resource)
-
-
-__all__ = ["merge_pages", "read_fact", "run_insights_stream"]
+    """Consume the landed page files of ``source`` and return the merged fact."""
+    apply = lambda pages, batch_id: merge_pages(spark, wh, pages, batch_id, resource)
+    run_stream(spark, source, pages_schema, apply, checkpoint or wh.path("checkpoints", FACT, resource), files_per_batch)
+    schema = _records(spark.createDataFrame([], pages_schema), resource, 0).schema
+    return wh.read(schema, FACT, resource).where("load_id is not null").select(*fact_columns(resource))
