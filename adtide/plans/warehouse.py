@@ -1,9 +1,9 @@
 """Layout of the written state, as plain Parquet folders under one root.
 
-- ``curated/<table>``: entity snapshots partitioned by ``tenant_id`` and ``load_id``; each load
-  writes its own partition, so a rerun rewrites the same folder and nothing is appended twice;
-- ``registry/snapshots``: append-only (tenant, table, load_id) commits. A tenant's current rows
-  are its latest committed load, so an empty snapshot empties the tenant without deleting files;
+- ``curated/<table>``: entity snapshots partitioned by ``tenant_id`` and ``run_id``; no run touches
+  another's files;
+- ``registry/snapshots``: append-only commits. The latest one names a tenant's current run of each
+  table, so an empty snapshot empties the tenant without deleting files;
 - ``fact/<resource>``: the merged insights fact partitioned by ``tenant_id`` and ``date_start``,
   rewritten only in touched partitions (dynamic partition overwrite);
 - ``registry/applied_loads``: insights loads already merged, per tenant;
