@@ -38,6 +38,8 @@ DICTIONARY_BYTES = 65_536
 _DICTIONARY_MAGIC, _GAP_MAGIC, _FRAME_MAGIC = 0x184D2A5D, 0x184D2A50, b"\x28\xb5\x2f\xfd"
 #: A skippable frame of one byte; the writer's line break is that byte.
 _GAP = struct.pack("<II", _GAP_MAGIC, 1)
+#: Bytes of an archive given to the decoder at once.
+_READ_BYTES = 16_384
 _ID = "urn:page:"
 _RECORDS = (
     "page_id bigint, record_type string, target_uri string, refers_to bigint, payload binary, "
@@ -130,12 +132,15 @@ def _frames(archive: bytes) -> Iterator[tuple[bytes | None, str | None]]:
             continue
         decoder = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj() if dictionary else zstandard.ZstdDecompressor().decompressobj()
         try:
-            record = decoder.decompress(view[at:])
+            pieces, read = [], at
+            while not decoder.eof and read < len(archive):  # bytes after the frame are copied, so few are given at once
+                pieces.append(decoder.decompress(view[read : read + _READ_BYTES]))
+                read = min(read + _READ_BYTES, len(archive))
             if not decoder.eof:
                 yield None, "truncated frame"
                 return
-            at = len(archive) - len(decoder.unused_data)
-            yield record, None
+            at = read - len(decoder.unused_data)
+            yield b"".join(pieces), None
         except zstandard.ZstdError:
             yield None, "unreadable frame"
             at = archive.find(_FRAME_MAGIC, at + 4)
