@@ -12,8 +12,8 @@ of the phrase contains:
 * where all occurrences are alike, every string of the phrase is repeated;
 * elsewhere the phrase is cut finer and compared again, down to single start positions.
 
-So only the borders of repeated passages are examined closely, and rows stay in proportion to the
-corpus however often a passage occurs. Equal texts are parsed once. Judgements use the input, not
+So only the borders of repeated passages are examined closely, on pieces cut from the texts there,
+and rows stay in proportion to the corpus however often a passage occurs. Equal texts are parsed once. Judgements use the input, not
 what is left of it. Null texts are empty; texts shorter than the length lose nothing. Equality is
 that of 64-bit hashes (128 bits for whole texts).
 """
@@ -21,6 +21,7 @@ that of 64-bit hashes (128 bits for whole texts).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ TRIGGER_BYTES = 16
 
 _PHRASES = "array<struct<place:bigint,content:bigint,first:int,last:int>>"
 _RANGES = "array<struct<first:int,last:int>>"
+_PIECES = "array<struct<start:int,data:binary>>"
 
 
 def _triggers(roll: Rolling, starts: int, step: int) -> np.ndarray:
@@ -55,25 +57,15 @@ def _triggers(roll: Rolling, starts: int, step: int) -> np.ndarray:
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _phrases(data: np.ndarray, ranges: np.ndarray | None, length: int, step: int) -> list[np.ndarray]:
-    """Place hash, content hash, first and last start of each phrase within the start ranges."""
+def _phrases(data: np.ndarray, length: int, step: int) -> list[np.ndarray]:
+    """Place hash, content hash, first and last start of each phrase."""
     starts = len(data) - length + 1
     if starts < 1:
         return [np.zeros(0, np.int64)] * 4
     roll = Rolling(data)
     trigger = _triggers(roll, starts, step)
-    new = np.ones(starts, bool)
-    new[1:] = trigger[1:] != trigger[:-1]
-    if ranges is not None:
-        wanted = np.zeros(starts + 1, np.int64)
-        np.add.at(wanted, ranges[:, 0], 1)
-        np.add.at(wanted, ranges[:, 1] + 1, -1)
-        wanted = np.cumsum(wanted[:-1]) > 0
-        new[1:] |= wanted[1:] != wanted[:-1]
-    first = np.flatnonzero(new)
+    first = np.flatnonzero(np.concatenate(([True], trigger[1:] != trigger[:-1])))
     last = np.append(first[1:], starts) - 1
-    if ranges is not None:
-        first, last = first[wanted[first]], last[wanted[first]]
     at = trigger[first]
     place = roll.of(at, at + (length - step + 1))
     content = mixed(roll.of(first, last + length) + (at - first).astype(np.uint64) * np.uint64(0x100000001) + (last - at).astype(np.uint64))
@@ -86,13 +78,10 @@ def _range_array(value: pa.Scalar) -> np.ndarray:
 
 
 def _parse(length: int, step: int):
-    def parse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, ranges in batches:
-            data, offsets = text_bytes(texts)
-            found = []
-            for i in range(len(texts)):
-                within = _range_array(ranges[i]) if ranges[i].is_valid else None
-                found.append(_phrases(data[offsets[i] : offsets[i + 1]], within, length, step))
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pieces in batches:
+            data, offsets = text_bytes(pieces)
+            found = [_phrases(data[a:b], length, step) for a, b in zip(offsets[:-1], offsets[1:])]
             ends = np.concatenate(([0], np.cumsum([len(f[0]) for f in found]))).astype(np.int32)
             columns = [np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(4)]
             fields = [pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32))]
@@ -101,6 +90,26 @@ def _parse(length: int, step: int):
     return F.arrow_udf(parse, _PHRASES)
 
 
+def _open_pieces(length: int):
+    """The bytes of all strings that start in the given ranges; ranges side by side are one piece."""
+
+    def pick(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pieces, ranges in batches:
+            data, offsets = text_bytes(pieces)
+            counts, starts, parts = [0], [], []
+            for i in range(len(pieces)):
+                own, both = data[offsets[i] : offsets[i + 1]], np.sort(_range_array(ranges[i]), axis=0)
+                apart = np.flatnonzero(both[1:, 0] > both[:-1, 1] + 1) + 1
+                first, last = both[np.append(0, apart), 0] if len(both) else [], both[np.append(apart, len(both)) - 1, 1] if len(both) else []
+                starts.extend(first)
+                parts.extend(own[a : b + length].tobytes() for a, b in zip(first, last))
+                counts.append(len(starts))
+            fields = [pa.array(np.array(starts, np.int32)), pa.array(parts, pa.binary())]
+            yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "data"]))
+
+    return F.arrow_udf(pick, _PIECES)
+
+
 def _cut(length: int):
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, ranges in batches:
@@ -126,17 +135,22 @@ def text_id(text: Column) -> Column:
 
 
 def _judged(phrases: DataFrame) -> DataFrame:
-    """``id, first, last, alike`` of the phrases whose place occurs more than once."""
+    """Per piece, the start ranges found repeated and those still open."""
     places = phrases.groupBy("place").agg(
         F.sum("copies").alias("n"), (F.min("content") == F.max("content")).alias("alike")
     )
-    return phrases.join(places.where("n > 1"), "place").select("id", "first", "last", "alike")
+    shared = phrases.join(places.where("n > 1"), "place")
+    one = lambda wanted: F.collect_list(F.when(F.col("alike") == wanted, F.struct("first", "last"))).cast(_RANGES)
+    return shared.groupBy("id").agg(one(True).alias("repeated"), one(False).alias("open"))
 
 
-def _per_text(judged: DataFrame) -> DataFrame:
-    """Per text, the start ranges found repeated and those still open."""
-    one = lambda wanted: F.collect_list(F.when(F.col("alike") == wanted, F.struct("first", "last"))).cast(_RANGES)
-    return judged.groupBy("id").agg(one(True).alias("repeated"), one(False).alias("open"))
+def _compared(pieces: DataFrame, length: int, step: int) -> DataFrame:
+    """``id, copies, repeated, pieces`` of the pieces that share a phrase with another one.
+
+    ``pieces`` are the parts to cut finer, with their starts in the text.
+    """
+    phrases = pieces.select("id", "copies", F.explode(_parse(length, step)("data")).alias("p")).select("id", "copies", "p.*")
+    return pieces.join(_judged(phrases), "id").select("id", "copies", "repeated", _open_pieces(length)("data", "open").alias("pieces"))
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -145,23 +159,22 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
     ``id`` is the text's :func:`text_id`; ``kept`` holds the remaining bytes, which may begin or
     end within a character.
     """
-    texts = docs.select(whole_text(text).alias("text")).select(text_id(F.col("text")).alias("id"), "text")
-    texts = texts.groupBy("id").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    # a piece's id is its text's id and its start there; whole texts start at 0
+    own = text_id(F.col("data")).withField("start", F.lit(0))
+    texts = docs.select(whole_text(text).alias("data")).select(own.alias("id"), "data")
+    texts = texts.groupBy("id").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
     steps = [min(step, length - TRIGGER_BYTES) for step in STEPS if step == 1 or length > 2 * TRIGGER_BYTES]
 
-    parsed = texts.select("id", "copies", F.explode(_parse(length, steps[0])("text", F.lit(None).cast(_RANGES))).alias("p"))
-    judged = _per_text(_judged(parsed.select("id", "copies", "p.*")))
-    # from here on only texts that share something take part
-    touched = texts.join(judged, "id").withColumnRenamed("id", "text_id").withColumn("id", F.monotonically_increasing_id()).checkpoint()
-    found = touched.select("id", "repeated")
-    open_texts = touched.where(F.size("open") > 0).select("id", "copies", "text", "open")
-    for step in steps[1:]:
-        parsed = open_texts.select("id", "copies", F.explode(_parse(length, step)("text", "open")).alias("p"))
-        judged = _per_text(_judged(parsed.select("id", "copies", "p.*"))).checkpoint()
-        found = found.union(judged.select("id", "repeated"))
-        open_texts = open_texts.drop("open").join(judged.where(F.size("open") > 0).select("id", "open"), "id")
-    ranges = found.groupBy("id").agg(F.flatten(F.collect_list("repeated")).alias("ranges")).where(F.size("ranges") > 0)
-    cut = touched.select("id", "text_id", "text").join(ranges, "id").select(F.col("text_id").alias("id"), _cut(length)("text", "ranges").alias("c"))
+    pieces, found = texts, []
+    for step in steps:
+        compared = _compared(pieces, length, step).checkpoint()
+        in_text = lambda r: F.struct((r["first"] + F.col("id.start")).alias("first"), (r["last"] + F.col("id.start")).alias("last"))
+        found.append(compared.select(F.col("id").withField("start", F.lit(0)).alias("whole"), F.transform("repeated", in_text).alias("repeated")))
+        pieces = compared.select("id", "copies", F.explode("pieces").alias("piece")).select(
+            F.col("id").withField("start", F.col("id.start") + F.col("piece.start")).alias("id"), "copies", "piece.data"
+        )
+    ranges = reduce(DataFrame.union, found).where(F.size("repeated") > 0).groupBy("whole").agg(F.flatten(F.collect_list("repeated")).alias("ranges"))
+    cut = texts.join(ranges.withColumnRenamed("whole", "id"), "id").select(F.col("id").dropFields("start").alias("id"), _cut(length)("data", "ranges").alias("c"))
     return cut.select("id", "c.*")
 
 
