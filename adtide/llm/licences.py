@@ -1,10 +1,13 @@
 """Licence notices: a trained paragraph classifier, confirmed against known wording.
 
-Paragraphs (lines) with a legal term are classified by a logistic regression over hashed one- and
-two-word features. Besides the licence families it knows two classes: ``unknown`` for notices of
-other licences and ``none`` for ordinary text that uses legal words. Its probabilities are
+Texts are split into passages: wrapped lines are joined again, without their comment signs, and a
+passage ends with its paragraph or sentence, since each known wording is one sentence. Passages
+with a legal term are classified by a logistic regression over hashed one- and two-word features.
+Besides the licence families it knows two classes: ``unknown`` for notices of
+other licences and ``none`` for ordinary text that uses legal words and for
+clauses that only accompany a notice, such as disclaimers. Its probabilities are
 calibrated by a temperature fitted on held-out examples, and a family below ``MIN_PROBABILITY``
-counts as unknown. A predicted family is confirmed only if the paragraph holds most words of one of
+counts as unknown. A predicted family is confirmed only if the passage holds most words of one of
 that family's known wordings; otherwise it is unknown too.
 
 Training uses variations of the wordings below, a few thousand short rows at every corpus size.
@@ -33,8 +36,10 @@ WORDINGS = {
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "MIT": (
+        "MIT License",
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
         "SPDX-License-Identifier: MIT",
     ),
     "GPL-3.0": (
@@ -72,6 +77,23 @@ _ORDINARY = (
     "The warranty of the {} ended when {} broke",
     "A fishing licence from {} costs {}",
 )
+#: Clauses that stand beside the notices of several licences and name none.
+_ACCOMPANYING = (
+    "Copyright (c) 2020 {} {}",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+    "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT",
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    "See the GNU General Public License for more details",
+    "You should have received a copy of the GNU General Public License along with this program",
+    "You may obtain a copy of the License at {}",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
+    "See the License for the specific language governing permissions and limitations under the License",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED",
+)
 UNKNOWN, NONE = "unknown", "none"
 CLASSES = (*WORDINGS, UNKNOWN, NONE)
 
@@ -83,6 +105,16 @@ MIN_PROBABILITY = 0.6
 MIN_SHARED_WORDS = 0.8
 
 _TOKEN = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: Comment signs at the start or end of a line.
+_COMMENT_SIGNS = r"(?m)^[ \t]*+(?:(?://+|/?\*+/?|#+|;+|--+|%+|>+|<!--)[ \t]*+)*+|(?<![*#])(?:\*++/?|#++|-->)[ \t\r]*+$|\r$"
+#: Line breaks inside a wrapped paragraph: after a long line, or where the next one goes on in lower case.
+_WRAPS = r"\n(?<=[^\n]{40}\n)(?=\S)|\n(?<=[^\n]{20}\n)(?=[a-z(])"
+#: Passages end at line breaks, sentence ends, and before list items and the usual openings of a notice.
+_PASSAGE_ENDS = (
+    r"""\n+|(?<=[^\s.]{2}[.!?]["')\]]?)(?<![Vv]ers?\.)\s+|(?<=[。！？])|(?<=[:;])\s+(?=\(?\w{1,2}[.)]\s)"""
+    r"|(?<![\w-])(?=(?:SPDX-License-Identifier|(?:Licensed|Released) under|Permission (?:is hereby|to use)|Redistribution and use"
+    r"|This (?:\w+ ){1,3}(?:licensed|free software)|Copyright|All [Rr]ights [Rr]eserved)\b)"
+)
 _ADDED = ("licences", "n_notices", "n_unknown", "best_probability")
 
 
@@ -97,12 +129,18 @@ def examples(seed: int, variations: int = VARIATIONS) -> list[tuple[str, str]]:
             for _ in range(variations):
                 words = [w for w in wording.split() if rng.random() > 0.04]
                 rows.append((family, f"{around()} {' '.join(words)} {around()}"))
-    for name, patterns in ((UNKNOWN, _OTHER_NOTICES), (NONE, _ORDINARY)):
+    for name, patterns in ((UNKNOWN, _OTHER_NOTICES), (NONE, _ORDINARY + _ACCOMPANYING)):
         for pattern in patterns:
             rows += [(name, f"{around()} {pattern.format(invent(), invent())} {around()}") for _ in range(2 * variations)]
     return rows
 
 
+def passages(text: Column) -> Column:
+    """The text's passages, in order."""
+    bare = F.regexp_replace(text, _COMMENT_SIGNS, "")
+    return F.split(F.regexp_replace(bare, _WRAPS, " "), _PASSAGE_ENDS, -1)
+
+
 def tokens(paragraph: Column) -> Column:
     return F.regexp_extract_all(F.lower(paragraph), F.lit(_TOKEN), F.lit(0))
 
@@ -157,8 +195,8 @@ def classify(paragraphs: DataFrame, model: PipelineModel, temperature: float, pa
 def scan_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Adds the confirmed families (sorted, comma-joined), and counts of notices and unknown ones."""
     model, temperature = train(docs.sparkSession)
-    lines = F.filter(F.split(whole_text(text), "\n", -1), lambda line: line.rlike(LEGAL_TERM))
-    holding = docs.where(whole_text(text).rlike(LEGAL_TERM)).select(F.col(key).alias("_key"), F.explode(lines).alias("paragraph"))
+    legal = F.filter(passages(whole_text(text)), lambda passage: passage.rlike(LEGAL_TERM))
+    holding = docs.where(whole_text(text).rlike(LEGAL_TERM)).select(F.col(key).alias("_key"), F.explode(legal).alias("paragraph"))
     notices = classify(holding, model, temperature).where(F.col("family") != NONE)
     known = F.col("family") != UNKNOWN
     per_doc = notices.groupBy("_key").agg(

@@ -124,6 +124,57 @@ def test_licence_families_on_held_out_notices(spark):
     assert right > 0.9 and wrong_family < 0.02
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_TEXT = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+
+
+def _licences_of(spark, texts):
+    rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [(r["licences"], r["n_unknown"]) for r in sorted(rows, key=lambda r: r["doc_id"])]
+
+
+def test_wrapped_licence_headers_are_recognised(spark):
+    in_comment = "".join(f" * {line}".rstrip() + "\n" for line in GPL_TEXT.splitlines())
+    beside_prose = "Some words of prose without an end\nReleased under the MIT License\nLicensed under CC BY 4.0\nmore words"
+    texts = [MIT_TEXT, BSD_TEXT, GPL_TEXT, f"/*\n{in_comment} */\nint main() {{}}\n", beside_prose, "All rights reserved."]
+    found = _licences_of(spark, texts)
+    assert found == [("MIT", 0), ("BSD-3-Clause", 0), ("GPL-3.0", 0), ("GPL-3.0", 0), ("CC-BY-4.0,MIT", 0), ("", 1)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert neardup.group_near_duplicates(none).isEmpty()
