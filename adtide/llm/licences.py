@@ -7,8 +7,9 @@ Besides the licence families it knows two classes: ``unknown`` for notices of
 other licences and ``none`` for ordinary text that uses legal words and for
 clauses that only accompany a notice, such as disclaimers. Its probabilities are
 calibrated by a temperature fitted on held-out examples, and a family below ``MIN_PROBABILITY``
-counts as unknown. A predicted family is confirmed only if the passage holds most words of one of
-that family's known wordings; otherwise it is unknown too.
+counts as unknown. A family is possible only if the passage holds most words of one of its known
+wordings and the words that tell it from its neighbours, such as the version; the probabilities are
+those among the possible classes.
 
 Training uses variations of the wordings below, a few thousand short rows at every corpus size.
 Scoring is a Spark ML model and column functions. Null and empty texts have no notices. Repeated
@@ -18,6 +19,7 @@ rows are scored alike; columns named like an added one are replaced.
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -28,41 +30,113 @@ from pyspark.sql import functions as F
 
 from adtide.llm.words import whole_text
 
+_MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+_BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+
+
+def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed under the {name}, version {version}",
+        f"{name} Version {version}",
+        f"Licensed under the {short}v{version}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name}, either version {version} of the License, or any later version",
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version",
+        *(f"SPDX-License-Identifier: {short}-{version if '.' in version else version + '.0'}{ending}" for ending in ("", "-only", "-or-later")),
+    )
+
+
 #: Known wordings of each family.
 WORDINGS = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+        "Apache License Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "MIT": (
         "MIT License",
         "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+        _MIT_GRANT,
+        f"{_MIT_GRANT} (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
         "SPDX-License-Identifier: MIT",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the License, or any later version",
-        "SPDX-License-Identifier: GPL-3.0",
+    "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
+    "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License, version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-        "SPDX-License-Identifier: CC-BY-4.0",
+    "BSD-2-Clause": (
+        "Released under the BSD 2-Clause License",
+        f"{_BSD_GRANT}: must reproduce the above",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        f"{_BSD_GRANT}: must reproduce the above endorse or promote",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
+    "ISC": (
+        "ISC License",
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "SPDX-License-Identifier: Unlicense",
+    ),
+}
+
+
+def _gnu_words(short: str, version: str) -> str:
+    kind = {"GPL": "(?!.*(?:lesser|library|affero|lgpl|agpl))", "LGPL": "(?=.*(?:lesser|library|lgpl))", "AGPL": "(?=.*(?:affero|agpl))"}[short]
+    return rf"{kind}.*(?:version |\bv ?|gpl[ -]?v?){version}(?![.\d])"
+
+
+#: What the words of a notice must match to be of the family and not of one with nearly the same wording.
+TELLING_WORDS = {
+    "Apache-2.0": r".*apache.*\b2\.0",
+    "MIT": r".*(?:\bmit\b|free of charge)",
+    "GPL-2.0": _gnu_words("GPL", r"2(?:\.0)?"),
+    "GPL-3.0": _gnu_words("GPL", r"3(?:\.0)?"),
+    "LGPL-2.1": _gnu_words("LGPL", r"2\.1"),
+    "LGPL-3.0": _gnu_words("LGPL", r"3(?:\.0)?"),
+    "AGPL-3.0": _gnu_words("AGPL", r"3(?:\.0)?"),
+    "MPL-2.0": r".*(?:mozilla|mpl).*2\.0",
+    "EPL-2.0": r".*(?:eclipse|epl).*2\.0",
+    "BSD-2-Clause": r"(?!.*(?:endorse|advertising|[34]-clause)).*(?:must reproduce|2-clause)",
+    "BSD-3-Clause": r"(?!.*(?:advertising|[24]-clause)).*(?:endorse|3-clause)",
+    "ISC": r".*(?:\bisc\b|fee.* provided that)",
+    "CC0-1.0": r".*\bcc0\b",
+    "Unlicense": r".*unlicense|.*unencumbered",
 }
+_CC_TERMS = {"NC": ("NonCommercial", "non[ -]?commercial"), "SA": ("ShareAlike", "share[ -]?alike"), "ND": ("NoDerivatives", "no[ -]?deriv")}
+for _terms in ((), ("NC",), ("SA",), ("ND",), ("NC", "SA"), ("NC", "ND")):
+    for _version, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        _short, _long = "-".join(("BY", *_terms)), "-".join(("Attribution", *(_CC_TERMS[t][0] for t in _terms)))
+        WORDINGS[f"CC-{_short}-{_version}"] = (
+            f"Licensed under CC {_short} {_version}",
+            f"This work is licensed under a Creative Commons {_long} {_version} {_kind} License",
+            f"SPDX-License-Identifier: CC-{_short}-{_version}",
+        )
+        _stated = "".join(f"(?{'=' if t in _terms else '!'}.*(?:{words}|-{t.lower()}\\b))" for t, (_, words) in _CC_TERMS.items())
+        TELLING_WORDS[f"CC-{_short}-{_version}"] = rf"{_stated}.*\b{re.escape(_version)}"
+
 _OTHER_NOTICES = (
     "Licensed under the {} License",
     "Released under the {} Public License, version {}",
@@ -108,7 +182,9 @@ _TOKEN = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: Comment signs at the start or end of a line.
 _COMMENT_SIGNS = r"(?m)^[ \t]*+(?:(?://+|/?\*+/?|#+|;+|--+|%+|>+|<!--)[ \t]*+)*+|(?<![*#])(?:\*++/?|#++|-->)[ \t\r]*+$|\r$"
 #: Line breaks inside a wrapped paragraph: after a long line, or where the next one goes on in lower case.
-_WRAPS = r"\n(?<=[^\n]{40}\n)(?=\S)|\n(?<=[^\n]{20}\n)(?=[a-z(])"
+_WRAPS = r"\n(?=[Vv]ersion \d)|\n(?<=[^\n]{40}\n)(?=\S)|\n(?<=[^\n]{20}\n)(?=[a-z(])"
+#: Conditions that tell the BSD licences apart; they stand in paragraphs of their own.
+_BSD_CONDITIONS = r"(?i)must\s+reproduce\s+the\s+above|advertising\s+materials|endorse\s+or\s+promote"
 #: Passages end at line breaks, sentence ends, and before list items and the usual openings of a notice.
 _PASSAGE_ENDS = (
     r"""\n+|(?<=[^\s.]{2}[.!?]["')\]]?)(?<![Vv]ers?\.)\s+|(?<=[。！？])|(?<=[:;])\s+(?=\(?\w{1,2}[.)]\s)"""
@@ -127,8 +203,9 @@ def examples(seed: int, variations: int = VARIATIONS) -> list[tuple[str, str]]:
     for family, wordings in WORDINGS.items():
         for wording in wordings:
             for _ in range(variations):
-                words = [w for w in wording.split() if rng.random() > 0.04]
-                rows.append((family, f"{around()} {' '.join(words)} {around()}"))
+                notice = " ".join(w for w in wording.split() if rng.random() > 0.04)
+                told = re.match(TELLING_WORDS[family], " ".join(re.findall(_TOKEN, notice.lower())))
+                rows.append((family, f"{around()} {notice if told else wording} {around()}"))
     for name, patterns in ((UNKNOWN, _OTHER_NOTICES), (NONE, _ORDINARY + _ACCOMPANYING)):
         for pattern in patterns:
             rows += [(name, f"{around()} {pattern.format(invent(), invent())} {around()}") for _ in range(2 * variations)]
@@ -136,9 +213,14 @@ def examples(seed: int, variations: int = VARIATIONS) -> list[tuple[str, str]]:
 
 
 def passages(text: Column) -> Column:
-    """The text's passages, in order."""
-    bare = F.regexp_replace(text, _COMMENT_SIGNS, "")
-    return F.split(F.regexp_replace(bare, _WRAPS, " "), _PASSAGE_ENDS, -1)
+    """The text's passages, in order. A BSD grant is followed by what tells its conditions apart."""
+    unwrapped = F.regexp_replace(F.regexp_replace(text, _COMMENT_SIGNS, ""), _WRAPS, " ")
+
+    def split(part: Column) -> Column:
+        conditions = F.array_join(F.regexp_extract_all(part, F.lit(_BSD_CONDITIONS), F.lit(0)), " ")
+        return F.transform(F.split(part, _PASSAGE_ENDS, -1), lambda p: F.when(p.startswith("Redistribution and use"), F.concat_ws(" ", p, conditions)).otherwise(p))
+
+    return F.flatten(F.transform(F.split(unwrapped, "(?=Redistribution and use)", -1), split))
 
 
 def tokens(paragraph: Column) -> Column:
@@ -177,19 +259,22 @@ def _softmax(raw: Column, temperature: float) -> Column:
 def classify(paragraphs: DataFrame, model: PipelineModel, temperature: float, paragraph: str = "paragraph") -> DataFrame:
     """Adds ``family`` and ``probability`` to every paragraph."""
     scored = model.transform(_features(paragraphs, paragraph)).withColumn("_all", _softmax(vector_to_array("_raw"), temperature))
-    best = F.array_max("_all")
+    said = F.array_join("_words", " ")
+
+    def possible(family: str) -> Column:
+        known = F.array(*[F.array(*map(F.lit, sorted(set(re.findall(_TOKEN, wording.lower()))))) for wording in WORDINGS[family]])
+        return said.rlike(f"^(?:{TELLING_WORDS[family]})") & F.exists(known, lambda words: F.size(F.array_intersect("_words", words)) >= MIN_SHARED_WORDS * F.size(words))
+
     names = F.array(*map(F.lit, CLASSES))
-    predicted = F.get(names, F.array_position("_all", best).cast("int") - 1)
-    confirmed = F.lit(False)
-    for family, wordings in WORDINGS.items():
-        for wording in wordings:
-            known = F.array_distinct(tokens(F.lit(wording)))
-            shared = F.size(F.array_intersect("_words", known)) >= MIN_SHARED_WORDS * F.size(known)
-            confirmed = confirmed | ((F.col("family") == family) & shared)
-    scored = scored.withColumns({"family": predicted, "probability": best})
-    sure = (F.col("probability") >= MIN_PROBABILITY) & confirmed
-    family = F.when((F.col("family") == NONE) | sure, F.col("family")).otherwise(UNKNOWN)
-    return scored.withColumn("family", family).drop("_words", "_grams", "_vector", "_raw", "_p", "_class", "_all")
+    likeliest = lambda values: F.get(names, F.array_position(values, F.array_max(values)).cast("int") - 1)
+    scored = scored.withColumn("_possible", F.array(*map(possible, WORDINGS), F.lit(True), F.lit(True)))
+    scored = scored.withColumn("_left", F.zip_with("_all", "_possible", lambda p, may: F.when(may, p).otherwise(0.0)))
+    total = F.aggregate("_left", F.lit(0.0), lambda a, p: a + p)
+    scored = scored.withColumns({"probability": F.array_max("_left") / F.greatest(total, F.lit(1e-300)), "family": likeliest(F.col("_left"))})
+    none = likeliest(F.col("_all")) == NONE
+    sure = (F.col("family") != NONE) & (F.col("probability") >= MIN_PROBABILITY)
+    family = F.when(none, NONE).when(sure, F.col("family")).otherwise(UNKNOWN)
+    return scored.withColumn("family", family).drop("_words", "_grams", "_vector", "_raw", "_p", "_class", "_all", "_possible", "_left")
 
 
 def scan_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -197,13 +282,13 @@ def scan_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     model, temperature = train(docs.sparkSession)
     legal = F.filter(passages(whole_text(text)), lambda passage: passage.rlike(LEGAL_TERM))
     holding = docs.where(whole_text(text).rlike(LEGAL_TERM)).select(F.col(key).alias("_key"), F.explode(legal).alias("paragraph"))
-    notices = classify(holding, model, temperature).where(F.col("family") != NONE)
-    known = F.col("family") != UNKNOWN
-    per_doc = notices.groupBy("_key").agg(
+    # counted by condition: a filter would be pushed down and compute the classes once more
+    is_notice, known = F.col("family") != NONE, ~F.col("family").isin(UNKNOWN, NONE)
+    per_doc = classify(holding, model, temperature).groupBy("_key").agg(
         F.array_join(F.sort_array(F.collect_set(F.when(known, F.col("family")))), ",").alias("licences"),
-        F.count("*").alias("n_notices"),
-        F.count_if(~known).alias("n_unknown"),
-        F.max("probability").alias("best_probability"),
+        F.count_if(is_notice).alias("n_notices"),
+        F.count_if(F.col("family") == UNKNOWN).alias("n_unknown"),
+        F.max(F.when(is_notice, F.col("probability"))).alias("best_probability"),
     )
     joined = docs.drop(*_ADDED).join(per_doc, F.col(key) == F.col("_key"), "left").drop("_key")
     zero = F.lit(0).cast("bigint")

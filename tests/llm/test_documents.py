@@ -175,6 +175,27 @@ def test_wrapped_licence_headers_are_recognised(spark):
     assert found == [("MIT", 0), ("BSD-3-Clause", 0), ("GPL-3.0", 0), ("GPL-3.0", 0), ("CC-BY-4.0,MIT", 0), ("", 1)]
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    lesser = GPL_TEXT.replace("GNU General", "GNU Lesser General")
+    expected = {
+        GPL_TEXT.replace("version 3", "version 2"): "GPL-2.0",
+        lesser: "LGPL-3.0",
+        lesser.replace("version 3", "version 2.1"): "LGPL-2.1",
+        GPL_TEXT.replace("GNU General", "GNU Affero General"): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 7.": "",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        BSD_TEXT[: BSD_TEXT.index("3. ")]: "BSD-2-Clause",
+        BSD_TEXT: "BSD-3-Clause",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0",
+        "Released under the ISC License": "ISC",
+    }
+    assert dict(zip(expected, [found for found, _ in _licences_of(spark, list(expected))])) == expected
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert neardup.group_near_duplicates(none).isEmpty()
