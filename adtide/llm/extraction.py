@@ -2,7 +2,9 @@
 
 Each block of text passes points to the elements around it: one, one per comma and up to three for
 its length, discounted by the share of its text that is links. The element with the most points is
-the article's container; siblings that score well beside it are kept too. Menus, page headers,
+the article's container, or the article or main element around it. Beside a container without such an
+element all text is kept that isn't mostly links; beside an article, headings, long paragraphs and
+siblings that score well. Menus, page headers,
 footers, sidebars, notices, adverts, forms, comments, scripts and styles never count.
 
 White space inside a block becomes one space and blocks are joined by line breaks, in page order.
@@ -42,6 +44,7 @@ _VOID = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "emb
 _FORMATTING = {"b", "i", "em", "strong", "u", "s", "small", "font", "big", "sub", "sup", "mark", "abbr", "cite", "code", "q", "time", "label"}
 _INLINE = {"a", "span", "ins", "del", "bdi", "bdo", "data", "kbd", "samp", "var", "tt", "picture"}
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "th", "dd", "dt", "figcaption"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end when another of the group starts.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _BOUNDS = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body", "blockquote"}
@@ -157,16 +160,28 @@ def main_text(html: str | None) -> str:
     for i, tag in enumerate(page.tags):
         if tag in ("article", "main") and points[i] > 0:
             points[i] += _ARTICLE_BONUS
-    best = max(range(len(points)), key=points.__getitem__)
+    best = around = max(range(len(points)), key=points.__getitem__)
+    while around:
+        if page.tags[around] in ("article", "main"):
+            best = around
+        around = page.parents[around]
     kept = {best}
     if best:
-        beside = [i for i, parent in enumerate(page.parents) if i and parent == page.parents[best]]
-        kept |= {i for i in beside if page.tags[i] not in _PARAGRAPHS and points[i] >= _SIBLING_SHARE * points[best]}
-        kept |= {
-            owner
-            for owner, text, linked in blocks
-            if page.tags[owner] in _PARAGRAPHS and page.parents[owner] == page.parents[best] and len(text) >= 80 and linked < 0.25 * len(text)
-        }
+        marked = page.tags[best] in ("article", "main")
+        beside = {i for i, parent in enumerate(page.parents) if i and parent == page.parents[best]}
+        sizes, links = dict.fromkeys(beside, 0), dict.fromkeys(beside, 0)
+        for owner, text, linked in blocks:
+            while owner and owner not in beside:
+                owner = page.parents[owner]
+            if owner:
+                sizes[owner], links[owner] = sizes[owner] + len(text), links[owner] + linked
+        for i in beside:
+            if page.tags[i] in _PARAGRAPHS:
+                wanted = links[i] < 0.25 * sizes[i] and (not marked or page.tags[i] in _HEADINGS or sizes[i] >= 80)
+            else:
+                wanted = points[i] >= _SIBLING_SHARE * points[best] or (not marked and links[i] < 0.5 * sizes[i])
+            if wanted:
+                kept.add(i)
     within = [i in kept for i in range(len(page.tags))]
     for i in range(1, len(within)):
         within[i] = within[i] or within[page.parents[i]]

@@ -17,6 +17,15 @@ def test_article_without_its_surroundings():
     assert main_text("plain  text") == "plain text"
 
 
+def test_titles_and_short_parts_stay_at_every_length():
+    paragraph = "<p>" + "word, " * 4 + "x" * 376 + "</p>"
+    for count in (2, 6, 8, 30):
+        for outer in ("article", "main", "div"):
+            page = f"<body><ul><li><a href=/>Home</a></ul><{outer}><h1>Title</h1><div>{paragraph * count}</div><p>Short end</p><div>Note</div></{outer}>"
+            lines = main_text(page).split("\n")
+            assert (lines[0], lines[-2:], len(lines)) == ("Title", ["Short end", "Note"], count + 3)
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>é😀</p>", "x")], "page_id long, html string, text string")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_pages(pages).collect()} == {1: ("", 0), 2: ("é😀", 2)}
