@@ -5,7 +5,8 @@ its length, discounted by the share of its text that is links. The element with
 the article's container, or the article or main element around it. Beside a container without such an
 element all text is kept that isn't mostly links; beside an article, headings, long paragraphs and
 siblings that score well. Menus, page headers,
-footers, sidebars, notices, adverts, forms, comments, scripts and styles never count.
+footers, sidebars, notices, adverts, forms, comments, scripts and styles never count. They are known by
+their tag or by a whole name in class, id or role, unless the element so named holds most of the text.
 
 White space inside a block becomes one space and blocks are joined by line breaks, in page order.
 A null or empty page, or one without text, gives an empty string. Broken markup (unclosed or
@@ -29,16 +30,29 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
-#: Words in an element's class, id or role that mark it as not part of the article.
-_SURROUNDINGS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|sidebar|complementary|footer|contentinfo"
+_DISCUSSION = r"comments?|disqus|replies"
+_SURROUNDING = (
+    r"ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|nav|navbar|navigation|menu|sidebar|complementary|footer|contentinfo"
     r"|breadcrumbs?|cookies?|consent|gdpr|notice|popup|modal|dialog|newsletter|subscribe|social|share|sharing|related"
-    r"|recommended|comments?|disqus|replies|pagination|pager|toolbar|search)(?![a-z])",
-    re.I,
+    rf"|recommended|pagination|pager|toolbar|search|{_DISCUSSION}"
 )
-_PAGE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])", re.I)
+#: Words that may stand beside these in a name without changing what it means.
+_PLAIN = (
+    r"\d+|site|page|main|top|bottom|left|right|first|second|primary|secondary|global|post|posts|article|articles|entry|entries|item|items"
+    r"|list|box|block|area|section|container|wrapper|wrap|inner|outer|content|widget|widgets|bar|row|column|col|slot|unit|links|link"
+    r"|buttons|button|icons|media|form|field|input|results|message|text|title|header|body|overlay|signup|stories|news|thread|js"
+)
+
+
+def _named(words: str) -> re.Pattern:
+    """Matches a name that consists of the words, at least one, and plain ones."""
+    return re.compile(rf"(?:^|\s)(?:(?:{_PLAIN})[-_]+)*(?:{words})(?:[-_]+(?:{words}|{_PLAIN}))*[-_]*(?=\s|$)", re.I)
+
+
+#: Names (class, id or role) that mark an element as not part of the article.
+_SURROUNDINGS, _COMMENTS, _PAGE_HEADER = _named(_SURROUNDING), _named(_DISCUSSION), _named("header|masthead")
 _ALWAYS_OUT = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 _FORMATTING = {"b", "i", "em", "strong", "u", "s", "small", "font", "big", "sub", "sup", "mark", "abbr", "cite", "code", "q", "time", "label"}
@@ -61,6 +75,8 @@ class _Page:
     def __init__(self) -> None:
         self.tags, self.parents, self.out, self.links, self.inside = ["body"], [0], [False], [False], [False]
         self.open = [0]
+        #: Elements that are out for their name only.
+        self.doubtful: list[int] = []
         self.blocks: list[tuple[int, str, int]] = []
         self._pieces: list[str] = []
         self._linked = 0
@@ -105,8 +121,14 @@ class _Page:
                 self.out[i] = self.out[i] and self.tags[i] in _ALWAYS_OUT
         out = tag in _ALWAYS_OUT or (tag == "header" and not inside)
         if attributes and not out and tag not in ("article", "main", "body", "html"):
-            names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found)))
-            out = bool(names and (_SURROUNDINGS.search(names) or (not inside and _PAGE_HEADER.search(names)))) or bool(_HIDDEN.search(attributes))
+            # ids of headings and paragraphs are often made from their text
+            found = [(kind.lower(), "".join(value)) for kind, *value in _NAMES.findall(attributes)]
+            names = " ".join(value for kind, value in found if kind != "id" or tag not in _PARAGRAPHS)
+            named = bool(names and (_SURROUNDINGS.search(names) or (not inside and tag not in _HEADINGS and _PAGE_HEADER.search(names))))
+            hidden = bool(_HIDDEN.search(attributes))
+            out = named or hidden
+            if named and not hidden and not _COMMENTS.search(names):
+                self.doubtful.append(len(self.tags))
         if out and tag in _INLINE:
             self.flush()
         self.open.append(len(self.tags))
@@ -122,6 +144,27 @@ class _Page:
         self._close({tag}, _BOUNDS - {tag} if tag in _INLINE or tag == "p" else set())
 
 
+def _spare_main_part(page: _Page) -> None:
+    """Takes back in what is out for its name only, but holds most of the page's unlinked text.
+
+    Beside an article or main element with text, nothing is taken back.
+    """
+    unlinked, doubtful = [0] * len(page.tags), set(page.doubtful)
+    sure = [False] * len(page.tags)
+    for i, parent in enumerate(page.parents):
+        sure[i] = sure[parent] or (page.out[i] and i not in doubtful)
+    marked = False
+    for owner, text, linked in page.blocks:
+        if not sure[owner]:
+            unlinked[owner] += max(0, len(text) - linked)
+            marked = marked or page.inside[owner]
+    for i in range(len(unlinked) - 1, 0, -1):
+        unlinked[page.parents[i]] += unlinked[i]
+    for i in doubtful:
+        if 2 * unlinked[i] > unlinked[0] and (page.inside[i] or not marked):
+            page.out[i] = False
+
+
 def main_text(html: str | None) -> str:
     """The article's text."""
     page, last = _Page(), 0
@@ -141,6 +184,8 @@ def main_text(html: str | None) -> str:
     page.text((html or "")[last:])
     page.flush()
 
+    if page.doubtful:
+        _spare_main_part(page)
     out = page.out[:1]
     for parent, own in zip(page.parents[1:], page.out[1:]):
         out.append(own or out[parent])

@@ -26,6 +26,17 @@ def test_titles_and_short_parts_stay_at_every_length():
             assert (lines[0], lines[-2:], len(lines)) == ("Title", ["Short end", "Note"], count + 3)
 
 
+def test_names_remove_surroundings_only():
+    article = """<article><h2 id="search-algorithms">One</h2><section id="related-work"><p>Two</p></section><p id="share-price">Three</p>
+    <h2 id="search">Four</h2><div class="related-posts">x</div><div class="ad-slot-1">x</div></article>"""
+    assert main_text(article) == "One\nTwo\nThree\nFour"
+    text = "<p>" + "Some words, and more. " * 9 + "</p>"
+    for name in ("content has-sidebar", "page banner", "search"):
+        page = f'<div class="{name}">{text}<div class="sidebar">x</div></div><div class="site-footer">x</div>'
+        assert main_text(page) == ("Some words, and more. " * 9).strip()
+    assert main_text(f'<article><p>Short</p></article><div class="related">{text}</div><div id="comments">{text}</div>') == "Short"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>é😀</p>", "x")], "page_id long, html string, text string")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_pages(pages).collect()} == {1: ("", 0), 2: ("é😀", 2)}
