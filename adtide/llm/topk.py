@@ -66,6 +66,7 @@ def _best_in_block(block: pa.Table, pivot_ids: np.ndarray, pivots: list[list[int
     to_pivots = lambda v: np.sqrt(np.maximum(norm(v)[:, None] + norm(table)[None] - 2.0 * (v @ table.T), 0)).astype(np.float32)
     near_q, near_c, norm_q, norm_c = to_pivots(queries), to_pivots(candidates), norm(queries), norm(candidates)
     pivot_scores = queries @ table.T
+    repeated = len(np.unique(candidate_ids)) < len(candidate_ids)  # all rows of an id are in one block
 
     found = []
     for i, query in enumerate(queries):
@@ -82,8 +83,10 @@ def _best_in_block(block: pa.Table, pivot_ids: np.ndarray, pivots: list[list[int
                 break
             some = at[begin : begin + _STRIDE]
             scores, taken = np.concatenate((scores, candidates[some] @ query)), np.concatenate((taken, some))
-            order = np.lexsort((candidate_ids[taken], -scores))[:k]
-            scores, taken = scores[order], taken[order]
+            order = np.lexsort((candidate_ids[taken], -scores))
+            if repeated:  # an id's best row stands for all of them
+                order = order[np.sort(np.unique(candidate_ids[taken[order]], return_index=True)[1])]
+            scores, taken = scores[order[:k]], taken[order[:k]]
             if len(scores) == k:
                 kth = max(kth, float(scores[-1]))
         found.append((np.full(len(taken), query_ids[i]), candidate_ids[taken], scores.astype(np.int64)))
@@ -102,7 +105,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, key: str = "id", vector:
     counts = own.agg(F.count("*"), F.count_if("is_query")).first()
     parts = lambda n: max(1, -(-n // BLOCK_ROWS))
     query_blocks, candidate_blocks = parts(counts[1]), max(parts(counts[0]), min(MIN_BLOCKS, counts[0] // 256))
-    pivots = own.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    pivots = list({p["id"]: p for p in own.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()}.values())
     pivot_ids, table = np.array([p["id"] for p in pivots], np.int64), [p["vector"] for p in pivots]
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

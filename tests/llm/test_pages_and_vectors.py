@@ -73,3 +73,10 @@ def test_top_k_equals_brute_force(spark):
     for q in range(0, 400, 20):
         best = sorted((-score(usable[q], v), i) for i, v in usable.items() if i != q)[:7]
         assert sorted(found[q]) == [(k, i, -s) for k, (s, i) in enumerate(best, 1)]
+
+
+def test_repeated_ids_take_one_place_each(spark):
+    rows = [(i, [i, 1]) for i in range(60)]
+    vectors = spark.createDataFrame(rows + [row for row in rows[1:] for _ in range(20)], "id long, vector array<bigint>")
+    best = topk.top_k(vectors, F.col("id") == 1, 7).orderBy("rank").collect()
+    assert [(r["id"], r["score"]) for r in best] == [(i, i + 1) for i in range(59, 52, -1)]
