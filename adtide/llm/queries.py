@@ -10,18 +10,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import bpe, extraction, licences, mixing, neardup, personal, quality, repeats, topk, warc
+from adtide.llm import alignment, bpe, extraction, licences, lines, mixing, neardup, personal, phrases, quality, repeats, topk, warc
 from adtide.llm.words import whole_text
 from adtide.session import fresh_dir
 from adtide.sources.tables import read_table
 
 #: File in the tokenizer folder with the ranks used for the token counts.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Files there with the two tokenizers that are aligned.
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A file in the given folder, or in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def ranks_path(folder: str | None = None) -> str:
-    """The rank file in the given folder, or in the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    """The rank file in the tokenizer folder."""
+    return tokenizer_path(RANKS_FILE, folder)
 
 
 def _sha256(value: Column) -> Column:
@@ -112,3 +119,29 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         _sha256(personal.spans_text(F.filter(spans, lambda s: s["kind"].isin(base)))).alias("base_sha256"),
         personal.spans_text(spans).alias("spans"),
     )
+
+
+def table_batches(spark: SparkSession, tables_dir: str, name: str, count: int) -> list[DataFrame]:
+    """The table in up to ``count`` batches of whole files, as if it had arrived in so many loads."""
+    files = sorted(read_table(spark, tables_dir, name).inputFiles())
+    return [spark.read.parquet(*files[i::count]) for i in range(min(count, len(files)))]
+
+
+def shared_lines(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """What each document loses when lines that ten documents share are dropped."""
+    runs = lines.LineRuns(spark, fresh_dir(spark, "line-runs"))
+    for batch in table_batches(spark, tables_dir, "documents", batches):
+        runs.add(batch)
+    kept = lines.drop_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"), runs.frequent())
+    return kept.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment.align(docs, *map(tokenizer_path, ALIGNED_FILES))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), 2000)
