@@ -83,6 +83,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "codes"])
 
 
+def _packed(bits: np.ndarray) -> bytes:
+    return pa.compress(bits, "zstd", asbytes=True)
+
+
+def _unpacked(bits: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(bits, FILTER_BITS // 8, "zstd", asbytes=True), np.uint8)
+
+
 def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     found = np.ones(len(hashes), bool)
     for place in (hashes % FILTER_BITS, (hashes >> np.uint64(32)) % FILTER_BITS):
@@ -94,7 +102,7 @@ def _counter(count_words: bool, max_words: int, filters):
     """Counts, block by block, the phrases whose two inner phrases the filters hold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached, recent = filters.value if filters else (None, None)
+        reached, recent = map(_unpacked, filters.value) if filters else (None, None)
         for batch in batches:
             for lang, words, codes in zip(*(batch.column(i) for i in range(3))):
                 yield from block_counts(lang.as_py(), words.values, codes.values, reached, recent)
@@ -162,13 +170,15 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     blocks.write.partitionBy("shard").parquet(f"{folder}/blocks")
 
     news, scan, filters = [], 0, None
-    while scan < shards or news[-shards:] and any(bits.any() for bits in news[-shards:]):
+    while scan < shards or any(bits.any() for bits in news[-shards:]):
         shard = spark.read.schema(f"{_BLOCKS}, shard int").parquet(f"{folder}/blocks").where(F.col("shard") == scan % shards)
         found = shard.select("lang", "words", "codes").mapInArrow(_counter(scan < shards, max_words, filters), _COUNTS)
         found.groupBy("lang", "phrase", "size", "hash").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts/scan={scan}")
         counts = spark.read.schema(f"{_COUNTS}, scan int").parquet(f"{folder}/counts")
         news.append(_reached(counts.where(F.col("size") < max_words), scan, min_count))
-        filters = spark.sparkContext.broadcast((np.bitwise_or.reduce(news), np.bitwise_or.reduce(news[-shards:])))
+        if filters:
+            filters.destroy()
+        filters = spark.sparkContext.broadcast((_packed(np.bitwise_or.reduce(news)), _packed(np.bitwise_or.reduce(news[-shards:]))))
         scan += 1
 
     # A false hit can count a shard again for a phrase, so a shard's count is taken once.
