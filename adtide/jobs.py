@@ -21,7 +21,7 @@ from adtide.plans import cursor as cur
 from adtide.plans.backfill import backfill_capped_runs as run_backfill
 from adtide.plans.entity_load import entity_snapshot_load as run_entity_load
 from adtide.plans.current_tables import export_counts, export_relational, store_current_tables
-from adtide.plans.history_import import import_history
+from adtide.plans.history_import import import_history, page_contributions
 from adtide.plans.insights_load import insights_incremental_load as run_insights_load
 from adtide.plans.publish import derby_url, publish_tenant_databases as run_publish
 from adtide.plans.run import register_kpi_views as run_register_views
@@ -467,6 +467,14 @@ def history_import(spark: SparkSession, tables_dir: str, warehouse: str | None =
     return import_history(wh, _pages(spark, tables_dir), src.recovered_pages(spark, tables_dir))
 
 
+def insights_page_register(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge every landed and recovered insights page once, and tell what each one gave to the fact."""
+    wh = _warehouse(spark, warehouse, "page-register")
+    import_history(wh, _pages(spark, tables_dir), src.recovered_pages(spark, tables_dir))
+    source = F.when(F.col("recovered"), "recovered_pages").otherwise("api_pages").alias("source_table")
+    return page_contributions(wh).select(source, "*").drop("recovered")
+
+
 def monthly_client_report(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The monthly report, read from stored tables; without a ``warehouse`` they are stored first."""
     if warehouse:

@@ -10,7 +10,7 @@ among records of one key the newest load wins, and within a load the last record
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from adtide.schemas import (
     LANDED_INSIGHT,
     PRESET_RESOURCES,
 )
-from adtide.sources.pages import INSIGHT_RESOURCES, page_records
+from adtide.sources.pages import INSIGHT_RESOURCES, copy_records, page_records
 
 FACT_KEY = ("tenant_id", "campaign_id", "adset_id", "ad_id", "date_start")
 _CHECKED = INSIGHT_SCALARS + INSIGHT_ADDED
@@ -72,7 +72,7 @@ def _faults(raw: Column, typed: dict[str, Column], since: Column, until: Column)
     ]
 
 
-def _landed(pages: DataFrame, resource: str, fields: Sequence[str]) -> DataFrame:
+def _landed(pages: DataFrame, resource: str, fields: Sequence[str], read: Callable = page_records) -> DataFrame:
     """Records of an insights resource as ``raw`` structs of the key and ``fields``, as landed."""
     if resource not in INSIGHT_RESOURCES:
         raise ValueError(f"not an insights resource: {resource}")
@@ -82,7 +82,7 @@ def _landed(pages: DataFrame, resource: str, fields: Sequence[str]) -> DataFrame
     raw = F.col("record")
     for name in INSIGHT_IDS:  # absent ids may be landed as "no_<column>"
         raw = raw.withField(name, F.nullif(F.col("record")[name], F.lit(f"no_{name}")))
-    return page_records(pages, [resource], record).withColumn("raw", raw).drop("record")
+    return read(pages, [resource], record).withColumn("raw", raw).drop("record")
 
 
 def typed_records(pages: DataFrame, resource: str = "insights", measures: Sequence[str] | None = None) -> DataFrame:
@@ -93,21 +93,36 @@ def typed_records(pages: DataFrame, resource: str = "insights", measures: Sequen
     fields without a type of their own stay text.
     """
     wanted = [*_KINDS, *ACTION_LISTS] if measures is None else [*FACT_KEY[1:], *measures]
+    return _typed(_landed(pages, resource, wanted), resource, wanted)
+
+
+def typed_copies(pages: DataFrame, resource: str = "insights") -> DataFrame:
+    """The same for the records of every landed copy of a page, whichever will be used.
+
+    Adds the copy's digest, length and number of records. A copy without records is one row
+    without a ``position``.
+    """
+    wanted = [*_KINDS, *ACTION_LISTS]
+    return _typed(_landed(pages, resource, wanted, copy_records), resource, wanted, "body_sha256", "body_length", "records")
+
+
+def _typed(landed: DataFrame, resource: str, wanted: list[str], *copy: str) -> DataFrame:
     r = F.col("raw")
     typed = {name: cast_to(r[name], kind) for name, kind in _CHECKED if name in wanted}
     lists = [name for name in ACTION_LISTS if name in wanted]
     texts = [name for name in dict.fromkeys(wanted) if name not in typed and name not in lists]
-    return _landed(pages, resource, wanted).select(
+    return landed.select(
         "tenant_id",
         "resource",
         "load_id",
         "page_no",
         "position",
         "landed_at",
+        *copy,
         *[value.alias(name) for name, value in typed.items()],
         *[_typed_actions(r[name]).alias(name) for name in lists],
         *[r[name].alias(name) for name in [*texts, *INSIGHT_DIMENSIONS[resource]]],
-        F.coalesce(*_faults(r, typed, F.col("since"), F.col("until"))).alias("reject"),
+        F.when(F.col("position").isNotNull(), F.coalesce(*_faults(r, typed, F.col("since"), F.col("until")))).alias("reject"),
     )
 
 

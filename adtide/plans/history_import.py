@@ -1,9 +1,8 @@
-"""Import of insights pages recovered from elsewhere into the stored fact.
+"""Insights pages of two sources in one stored fact: landed ones and ones recovered from elsewhere.
 
 The import adds what the fact lacks and changes nothing it has: rows of landed pages come before
-recovered ones of the same key, whatever their load ids. Both the first build of the fact and the
-import go through the staged merge, so a stopped run is finished by the next one, and loads already
-imported are skipped.
+recovered ones of the same key, whatever their load ids. Both go through the staged merge, so a
+stopped run is finished by the next one, and pages already merged are skipped.
 """
 
 from __future__ import annotations
@@ -11,35 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtide.operators.insights import merge_key, typed_records
-from adtide.plans.insights_load import applied_loads, as_stored, commit_merge, finish_pending_merges, latest_stored, read_fact, within_days
+from adtide.operators.insights import merge_key, typed_copies
+from adtide.plans.insights_load import PAGE, VERSION, as_stored, merge_pages, read_fact, register, used_versions
 from adtide.plans.warehouse import Warehouse
 
 
-def _merge_new_loads(wh: Warehouse, pages: DataFrame, recovered: bool, resource: str) -> None:
-    """Merges all loads not applied before, without a lookback."""
-    new_pages = pages.where(F.col("resource") == resource).join(applied_loads(wh, resource), ["tenant_id", "load_id"], "left_anti")
-    if new_pages.isEmpty():
-        return
-    run_id = wh.new_run_id()
-    typed_path = wh.path("staging", run_id, resource, "typed")
-    typed_records(new_pages, resource).write.parquet(typed_path)
-    typed = wh.spark.read.parquet(typed_path)
-    rows = latest_stored(as_stored(typed.where(F.col("reject").isNull()), resource, recovered), resource)
-    touched = rows.select("tenant_id", "date_start").distinct()
-    stored = within_days(read_fact(wh, resource, rows.schema), touched).join(touched, ["tenant_id", "date_start"], "left_semi")
-    commit_merge(wh, resource, run_id, new_pages, typed, latest_stored(stored.unionByName(rows), resource))
-
-
 def import_history(wh: Warehouse, pages: DataFrame, recovered_pages: DataFrame, resource: str = "insights") -> DataFrame:
     """The stored fact after the import, with ``recovered`` true for added rows.
 
-    A warehouse without a fact gets it from the landed pages first.
+    Landed pages that the fact lacks are merged first.
     """
-    finish_pending_merges(wh, resource)
-    if applied_loads(wh, resource).isEmpty():
-        _merge_new_loads(wh, pages, False, resource)
-    _merge_new_loads(wh, recovered_pages, True, resource)
-    schema = as_stored(typed_records(pages.limit(0), resource), resource).schema
+    merge_pages(wh, pages, resource)
+    merge_pages(wh, recovered_pages, resource, recovered=True)
+    schema = as_stored(typed_copies(pages.limit(0), resource).withColumn("recovered", F.lit(False)), resource).schema
     columns = [*merge_key(resource), "reach", "impressions", "clicks", "spend", "load_id", "recovered"]
     return read_fact(wh, resource, schema).select(*columns)
+
+
+def page_contributions(wh: Warehouse, resource: str = "insights") -> DataFrame:
+    """What each merged page body gave to the stored fact, one row per body of a page.
+
+    ``state`` is ``merged`` for the body in use, ``superseded`` for usable ones that landed before
+    it, and ``unusable`` for bodies that can't be read.
+    """
+    landings = register(wh, resource)
+    bodies = landings.groupBy(*VERSION).agg(
+        F.max("landed_at").alias("landed_at"), F.sum("copies").alias("copies"), F.max("records").alias("records"), F.max("rejected").alias("rejected")
+    )
+    used = used_versions(landings).select(*VERSION, F.lit(True).alias("used"))
+    given = wh.read(None, "fact", resource).where("load_id IS NOT NULL").groupBy(*VERSION).agg(F.count("*").alias("rows_in_fact"))
+    state = F.when(F.col("records").isNull(), "unusable").when(F.col("used"), "merged").otherwise("superseded")
+    of_used = lambda name: F.when(F.col("used"), F.coalesce(name, F.lit(0))).otherwise(0).cast("long").alias(name)
+    return bodies.join(used, list(VERSION), "left").join(given, list(VERSION), "left").select(
+        *PAGE, "body_sha256", "landed_at", "copies", state.alias("state"), "records", of_used("rejected"), of_used("rows_in_fact")
+    )

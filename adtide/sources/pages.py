@@ -110,6 +110,29 @@ def page_records(
     )
 
 
+def copy_records(
+    pages: DataFrame, resources: Iterable[str] | None = None, record: T.DataType = T.StringType()
+) -> DataFrame:
+    """Records of every landed copy of a page, with the copy's digest, for a choice made later.
+
+    One row per record, and one with a NULL ``position`` for a copy without any; ``records`` is
+    the copy's number of records, NULL when it is malformed. Copies aren't compared here, so page
+    contents are read where they lie and never shuffled.
+    """
+    request = F.from_json("request", _REQUEST)
+    parsed = _only(pages, resources).select(
+        *PAGE_KEY,
+        "landed_at",
+        F.sha2(F.col("body").cast("binary"), 256).alias("body_sha256"),
+        F.length("body").cast("int").alias("body_length"),
+        request["since"].alias("since"),
+        request["until"].alias("until"),
+        _records(F.col("body"), record).alias("found"),
+    )
+    count = F.when(F.col("found").isNotNull(), F.size("found")).cast("long")
+    return parsed.select("*", count.alias("records"), F.posexplode_outer("found").alias("position", "record")).drop("found")
+
+
 def quarantined_pages(pages: DataFrame, resources: Iterable[str] | None = None) -> DataFrame:
     """Landed page rows that are not used, with the reason: ``malformed`` or ``duplicate``."""
     ranked = ranked_pages(pages, resources)
