@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtide.functions.dates import DEFAULT_ANCHOR, DEFAULT_LAG_DAYS, utc_day
 from adtide.operators import accounts as acc
-from adtide.operators import attribution, audits, dashboards, entities, events, history, insights, kpis, nested, reports
+from adtide.operators import attribution, audience, audits, dashboards, differences, entities, events, history, insights, kpis, nested, reports
 from adtide.plans import cursor as cur
 from adtide.plans.backfill import backfill_capped_runs as run_backfill
 from adtide.plans.entity_load import entity_snapshot_load as run_entity_load
@@ -24,10 +24,12 @@ from adtide.plans.current_tables import export_counts, export_relational, store_
 from adtide.plans.history_import import import_history, page_contributions
 from adtide.plans.insights_load import insights_incremental_load as run_insights_load
 from adtide.plans.publish import derby_url, publish_tenant_databases as run_publish
+from adtide.plans.reach_summary import reach_of_period, refresh_reach_summary
 from adtide.plans.run import register_kpi_views as run_register_views
 from adtide.plans.run import run_load as run_daily
 from adtide.plans.run import stored_table
 from adtide.plans.run import sync_audit as run_sync_audit
+from adtide.plans.schema_versions import refresh_schema_versions
 from adtide.plans.warehouse import Warehouse
 from adtide.session import fresh_dir
 from adtide.sources import tables as src
@@ -126,8 +128,11 @@ def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.landed_records(_pages(spark, tables_dir))
 
 
-def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.quarantine_bad_pages(_pages(spark, tables_dir))
+def quarantine_bad_pages(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Pages that can't be used, written apart from curated data."""
+    path = _warehouse(spark, warehouse, "quarantine").path("quarantine", "landed_pages")
+    audits.quarantine_bad_pages(_pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def landing_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,6 +480,52 @@ def insights_page_register(spark: SparkSession, tables_dir: str, warehouse: str
     return page_contributions(wh).select(source, "*").drop("recovered")
 
 
+def fact_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values in which the fact of the earlier collector's pages differs from the current one."""
+    folder = fresh_dir(spark, "fact-differences")
+    facts = []
+    for name, read in (("recovered", src.recovered_pages), ("current", src.api_pages)):
+        insights.curated_insights(read(spark, tables_dir)).write.parquet(f"{folder}/{name}")
+        facts.append(spark.read.parquet(f"{folder}/{name}"))
+    return differences.fact_differences(*facts)
+
+
+def schema_versions(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The type of each landed field, and the loads that widened it."""
+    return refresh_schema_versions(_warehouse(spark, warehouse, "schema-versions"), _pages(spark, tables_dir))
+
+
+def requested_entities(spark: SparkSession, tables_dir: str, resource: str = "ad_sets",
+                       fields: Sequence[str] = ("name", "daily_budget", "bid_constraints", "targeting"),
+                       states: Sequence[str] = ()) -> DataFrame:
+    """Current objects of one resource with the fields and statuses that the caller asks for."""
+    return entities.requested_entities(_pages(spark, tables_dir), resource, fields, states)
+
+
+def lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.lookup_changes(_pages(spark, tables_dir), src.lookup_responses(spark, tables_dir))
+
+
+def unusable_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.unusable_lookups(_pages(spark, tables_dir), src.lookup_responses(spark, tables_dir))
+
+
+def reach_any_period(spark: SparkSession, tables_dir: str, since: dt.date = dt.date(2026, 8, 10),
+                     until: dt.date = dt.date(2026, 10, 20), warehouse: str | None = None) -> DataFrame:
+    """Exact reach of every account, campaign, ad set and ad from ``since`` through ``until``."""
+    wh = _warehouse(spark, warehouse, "reach")
+    refresh_reach_summary(wh, _events(spark, tables_dir))
+    return reach_of_period(wh, since, until)
+
+
+def campaign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.campaign_overlap(_events(spark, tables_dir))
+
+
+def learned_lookback(spark: SparkSession, tables_dir: str, share: float = 0.95) -> DataFrame:
+    return audience.learned_lookback(src.tenants(spark, tables_dir), _events(spark, tables_dir), share)
+
+
 def monthly_client_report(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The monthly report, read from stored tables; without a ``warehouse`` they are stored first."""
     if warehouse:

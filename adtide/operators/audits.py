@@ -56,8 +56,11 @@ def landed_field_inventory(pages: DataFrame) -> DataFrame:
 
 
 def _canonical(record: Column) -> Column:
-    """The record with fields sorted at every depth, so only real differences of values count."""
-    return F.to_json(F.parse_json(record))
+    """The record with fields sorted at every depth, so only real differences of values count.
+
+    A record that names a field twice has no sorted form and is compared as text.
+    """
+    return F.coalesce(F.to_json(F.try_parse_json(record)), record)
 
 
 def snapshot_changes(pages: DataFrame) -> DataFrame:

@@ -12,15 +12,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtide.functions.casts import cast_to, to_bigint, to_int
 from adtide.schemas import CURATED_KINDS, LANDED
 from adtide.sources.pages import ENTITY_RESOURCES, latest_entity_loads, page_records
 
 
-def _typed(landed: Column, resource: str) -> list[Column]:
+def _typed(landed: Column, resource: str, fields: Sequence[str] | None = None) -> list[Column]:
+    """The curated columns, or the given fields; one without a curated type stays text."""
+    kinds = dict(CURATED_KINDS[resource])
     cols = []
-    for name, kind in CURATED_KINDS[resource]:
+    for name in kinds if fields is None else fields:
+        kind = kinds.get(name, "str")
         c = landed[name]
         if kind == "targeting":
             c = F.when(
@@ -54,21 +58,39 @@ def snapshot_records(pages: DataFrame, resource: str, loads: DataFrame | None =
     return page_records(wanted, [resource])
 
 
-def curate(records: DataFrame, resource: str) -> DataFrame:
-    """Type raw records of one resource and keep the last record per tenant and id."""
-    landed = F.from_json("record", LANDED[resource])
+def curate(records: DataFrame, resource: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Type raw records of one resource and keep the last record per tenant and id.
+
+    ``fields``, which must name ``id``, replace the curated columns.
+    """
+    names = [n for n, _ in CURATED_KINDS[resource]] if fields is None else list(fields)
+    known = {f.name: f for f in LANDED[resource].fields}
+    landed = F.from_json("record", T.StructType([known.get(n) or T.StructField(n, T.StringType()) for n in names]))
     typed = records.select(
-        "tenant_id", "load_id", "page_no", "position", F.struct(*_typed(landed, resource)).alias("r")
+        "tenant_id", "load_id", "page_no", "position", F.struct(*_typed(landed, resource, names)).alias("r")
     )
     last = Window.partitionBy("tenant_id", typed["r"]["id"]).orderBy(
         F.col("page_no").desc(), F.col("position").desc()
     )
-    names = [n for n, _ in CURATED_KINDS[resource]]
-    return (
-        typed.withColumn("_rn", F.row_number().over(last))
-        .where((F.col("_rn") == 1) & F.col("r.id").isNotNull())
-        .select("tenant_id", *[F.col("r")[n].alias(n) for n in names], "load_id")
-    )
+    kept = typed.withColumn("_rn", F.row_number().over(last)).where((F.col("_rn") == 1) & F.col("r.id").isNotNull())
+    load = ["load_id"] if fields is None else []
+    return kept.select("tenant_id", *[F.col("r")[n].alias(n) for n in names], *load)
+
+
+def requested_entities(pages: DataFrame, resource: str, fields: Sequence[str], states: Sequence[str] = ()) -> DataFrame:
+    """The current snapshot with the requested fields, newly landed ones included.
+
+    A field without a curated type is text as delivered, and NULL where no record has it. With
+    ``states``, records without an ``effective_status`` match none.
+    """
+    asked = [f for f in dict.fromkeys(fields) if f not in ("tenant_id", "id")]
+    hidden = [f for f in ("effective_status" if states else None, "ad_id" if resource == "leads" else None) if f and f not in asked]
+    rows = curate(snapshot_records(pages, resource), resource, ["id", *asked, *hidden])
+    if states:
+        rows = filter_status(rows, states)
+    if resource == "leads":
+        rows = leads_for_ads(rows, curate(snapshot_records(pages, "ads"), "ads", ["id"]))
+    return rows.select("tenant_id", "id", *asked)
 
 
 def current_snapshot(pages: DataFrame, resource: str, loads: DataFrame | None = None) -> DataFrame:
@@ -101,7 +123,7 @@ def current_entities(
 ) -> dict[str, DataFrame]:
     """All five current entity tables; ``states`` optionally filters each resource by status.
 
-    Leads follow the kept ads. ``records`` may hold the snapshot records of every entity
+    Creatives and leads have no status, so a list for them keeps none. Leads follow the kept ads. ``records`` may hold the snapshot records of every entity
     resource already exploded (``snapshot_records_all``), so a load parses its pages once.
     """
     states = states or {}
@@ -112,15 +134,13 @@ def current_entities(
             return current_snapshot(pages, resource, loads)
         return curate(records.where(F.col("resource") == resource), resource)
 
+    def of_states(df: DataFrame, wanted: Sequence[str] | None) -> DataFrame:
+        return filter_status(df, wanted) if "effective_status" in df.columns else df.where(F.lit(not wanted))
+
     out = {}
     for resource in ("campaigns", "ad_sets", "ads", "ad_creatives"):
-        df = snapshot(resource)
-        if states.get(resource):
-            df = filter_status(df, states[resource])
-        out[resource] = df
-    leads = snapshot("leads")
-    if states.get("leads"):
-        leads = filter_status(leads, states["leads"])
+        out[resource] = of_states(snapshot(resource), states.get(resource))
+    leads = of_states(snapshot("leads"), states.get("leads"))
     out["leads"] = leads_for_ads(leads, out["ads"])
     return out
 
