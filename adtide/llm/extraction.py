@@ -2,11 +2,11 @@
 
 Each block of text passes points to the elements around it: one, one per comma and up to three for
 its length, discounted by the share of its text that is links. The element with the most points is
-the article's container, or the article or main element around it. Beside a container without such an
-element all text is kept that isn't mostly links; beside an article, headings, long paragraphs and
-siblings that score well. Menus, page headers,
+the article's container, or the article or main element around it. What stands beside the container
+is kept too unless it is mostly links, however short it is. Menus, page headers,
 footers, sidebars, notices, adverts, forms, comments, scripts and styles never count. They are known by
-their tag or by a whole name in class, id or role, unless the element so named holds most of the text.
+their tag or by a whole name in class, id or role, unless the element so named holds the article or
+most of the text. Comments and teasers of other pages are none of that, also if they are articles.
 
 White space inside a block becomes one space and blocks are joined by line breaks, in page order.
 A null or empty page, or one without text, gives an empty string. Broken markup (unclosed or
@@ -33,6 +33,7 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _DISCUSSION = r"comments?|disqus|replies"
+_TEASERS = r"related|recommended|promo[a-z]*|sponsor[a-z]*"
 _SURROUNDING = (
     r"ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|nav|navbar|navigation|menu|sidebar|complementary|footer|contentinfo"
     r"|breadcrumbs?|cookies?|consent|gdpr|notice|popup|modal|dialog|newsletter|subscribe|social|share|sharing|related"
@@ -53,6 +54,8 @@ def _named(words: str) -> re.Pattern:
 
 #: Names (class, id or role) that mark an element as not part of the article.
 _SURROUNDINGS, _COMMENTS, _PAGE_HEADER = _named(_SURROUNDING), _named(_DISCUSSION), _named("header|masthead")
+#: Names of elements whose articles are other texts than the page's own.
+_OTHER_TEXTS = _named(f"{_DISCUSSION}|{_TEASERS}")
 _ALWAYS_OUT = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 _FORMATTING = {"b", "i", "em", "strong", "u", "s", "small", "font", "big", "sub", "sup", "mark", "abbr", "cite", "code", "q", "time", "label"}
@@ -64,7 +67,6 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "t
 _BOUNDS = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body", "blockquote"}
 
 _ARTICLE_BONUS = 25
-_SIBLING_SHARE = 0.2
 #: Elements above a block that get points from it.
 _LEVELS = 10
 
@@ -75,6 +77,12 @@ class _Page:
     def __init__(self) -> None:
         self.tags, self.parents, self.out, self.links, self.inside = ["body"], [0], [False], [False], [False]
         self.open = [0]
+        #: Depths of the open elements of each tag.
+        self._depths: dict[str, list[int]] = {"body": [0]}
+        #: The innermost element around each one that isn't inline.
+        self.owners = [0]
+        #: Elements that hold other texts than the page's own.
+        self.other_texts: set[int] = set()
         #: Elements that are out for their name only.
         self.doubtful: list[int] = []
         self.blocks: list[tuple[int, str, int]] = []
@@ -93,20 +101,17 @@ class _Page:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             if text:
-                owner = self.open[-1]
-                while self.tags[owner] in _INLINE and owner:
-                    owner = self.parents[owner]
-                self.blocks.append((owner, text, self._linked))
+                self.blocks.append((self.owners[self.open[-1]], text, self._linked))
             self._pieces, self._linked = [], 0
 
     def _close(self, tags: set[str], bounds: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in tags:
-                del self.open[depth:]
-                return
-            if tag in bounds:
-                return
+        """Closes the innermost element of these tags, unless it lies outside one of the bounds."""
+        innermost = lambda names: max((self._depths[name][-1] for name in names if self._depths.get(name)), default=0)
+        depth = innermost(tags)
+        if depth and depth >= innermost(bounds):
+            for element in self.open[depth:]:
+                self._depths[self.tags[element]].pop()
+            del self.open[depth:]
 
     def start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
@@ -116,11 +121,8 @@ class _Page:
                 self._close(_CLOSES[tag], _BOUNDS)
         parent = self.open[-1]
         inside = self.inside[parent]
-        if tag in ("article", "main"):
-            for i in self.open:  # what holds the article isn't its surroundings, whatever its name
-                self.out[i] = self.out[i] and self.tags[i] in _ALWAYS_OUT
         out = tag in _ALWAYS_OUT or (tag == "header" and not inside)
-        if attributes and not out and tag not in ("article", "main", "body", "html"):
+        if attributes and not out and tag not in ("main", "body", "html"):
             # ids of headings and paragraphs are often made from their text
             found = [(kind.lower(), "".join(value)) for kind, *value in _NAMES.findall(attributes)]
             names = " ".join(value for kind, value in found if kind != "id" or tag not in _PARAGRAPHS)
@@ -129,9 +131,13 @@ class _Page:
             out = named or hidden
             if named and not hidden and not _COMMENTS.search(names):
                 self.doubtful.append(len(self.tags))
+            if named and _OTHER_TEXTS.search(names):
+                self.other_texts.add(len(self.tags))
         if out and tag in _INLINE:
             self.flush()
+        self._depths.setdefault(tag, []).append(len(self.open))
         self.open.append(len(self.tags))
+        self.owners.append(self.owners[parent] if tag in _INLINE else len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.out.append(out)
@@ -144,6 +150,18 @@ class _Page:
         self._close({tag}, _BOUNDS - {tag} if tag in _INLINE or tag == "p" else set())
 
 
+def _spare_around_article(page: _Page) -> None:
+    """What holds the page's own article isn't its surroundings, whatever its name."""
+    holds = {i for i, tag in enumerate(page.tags) if tag == "main" or tag == "article" and not page.out[i]}
+    main = {i for i in holds if page.tags[i] == "main"}
+    for i in range(len(page.tags) - 1, 0, -1):
+        if i in main or i in holds and i not in page.other_texts:
+            page.out[i] = page.out[i] and page.tags[i] in _ALWAYS_OUT
+            holds.add(page.parents[i])
+            if i in main:
+                main.add(page.parents[i])
+
+
 def _spare_main_part(page: _Page) -> None:
     """Takes back in what is out for its name only, but holds most of the page's unlinked text.
 
@@ -184,6 +202,7 @@ def main_text(html: str | None) -> str:
     page.text((html or "")[last:])
     page.flush()
 
+    _spare_around_article(page)
     if page.doubtful:
         _spare_main_part(page)
     out = page.out[:1]
@@ -212,21 +231,15 @@ def main_text(html: str | None) -> str:
         around = page.parents[around]
     kept = {best}
     if best:
-        marked = page.tags[best] in ("article", "main")
         beside = {i for i, parent in enumerate(page.parents) if i and parent == page.parents[best]}
-        sizes, links = dict.fromkeys(beside, 0), dict.fromkeys(beside, 0)
+        sizes, links, part = dict.fromkeys(beside, 0), dict.fromkeys(beside, 0), [0]
+        for i, parent in enumerate(page.parents[1:], 1):
+            part.append(i if i in beside else part[parent])
         for owner, text, linked in blocks:
-            while owner and owner not in beside:
-                owner = page.parents[owner]
-            if owner:
-                sizes[owner], links[owner] = sizes[owner] + len(text), links[owner] + linked
-        for i in beside:
-            if page.tags[i] in _PARAGRAPHS:
-                wanted = links[i] < 0.25 * sizes[i] and (not marked or page.tags[i] in _HEADINGS or sizes[i] >= 80)
-            else:
-                wanted = points[i] >= _SIBLING_SHARE * points[best] or (not marked and links[i] < 0.5 * sizes[i])
-            if wanted:
-                kept.add(i)
+            if part[owner]:
+                sizes[part[owner]] += len(text)
+                links[part[owner]] += linked
+        kept |= {i for i in beside if 2 * links[i] < sizes[i]}
     within = [i in kept for i in range(len(page.tags))]
     for i in range(1, len(within)):
         within[i] = within[i] or within[page.parents[i]]

@@ -1,6 +1,7 @@
 """Page texts, archives and exact search over made-up rows."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,30 @@ def test_names_remove_surroundings_only():
     assert main_text(f'<article><p>Short</p></article><div class="related">{text}</div><div id="comments">{text}</div>') == "Short"
 
 
+def test_comments_and_teasers_written_as_articles_go():
+    text = "<p>" + "Some words, and more. " * 9 + "</p>"
+    kept = ("Some words, and more. " * 9).strip()
+    others = f"""<section id="comments"><article>{text}</article><article class="comment">{text}</article></section>
+    <div class="related-posts"><article>{text}</article></div><article class="comment">{text}</article>"""
+    for page in (f"<main><article>{text}</article>{others}</main>", f"<article>{text}</article>{others}", f"<div class='page banner'><article><p>Own</p></article>{others}</div>"):
+        assert main_text(page) == (kept if page.count(text) == 5 else "Own")
+
+
+def test_parts_beside_the_article_stay_at_every_length():
+    for size in (5, 60, 100, 3000):
+        opening = "x" * size
+        page = f"<body><nav>Menu</nav><p>{opening}</p><article><h1>T</h1><p>{'Long, long text. ' * 200}</p></article><div><p>End</p></div><div><a href=/>More</a></div>"
+        assert main_text(page).split("\n")[::3] == [opening, "End"]
+
+
+def test_broken_nesting_takes_time_in_proportion():
+    n = 50_000
+    start = time.process_time()
+    for page in ("<div>" * n + "</section>" * n, "<p><div>" + "<span>x" * n + "</p>" * n, "<article>" * n + "x", "<p><div>" + "<h1>" * n):
+        main_text(page)
+    assert time.process_time() - start < 60
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>é😀</p>", "x")], "page_id long, html string, text string")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_pages(pages).collect()} == {1: ("", 0), 2: ("é😀", 2)}
