@@ -26,6 +26,8 @@ from adtide.llm.bytehash import Rolling, slices, text_bytes
 
 #: Words remembered by one task before it starts afresh.
 REMEMBERED_WORDS = 500_000
+#: Text whose new words are encoded together; the working arrays take many times its size.
+ENCODED_BYTES = 1 << 23
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Endings that stay with their apostrophe.
@@ -254,30 +256,31 @@ class Encoder:
 
 
 def encode_text(spark: SparkSession, ranks_path: str, text: Column) -> Column:
-    """The text's token ids as ``array<int>``. The vocabulary, of fixed size, goes to every task."""
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    """The text's token ids as ``array<int>``.
+
+    The encoder's tables, of fixed size, are built here once and sent to every task.
+    """
+    encoder = spark.sparkContext.broadcast(Encoder(read_ranks(ranks_path)))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(ranks.value)
         for texts in batches:
-            yield encoder.encode(texts)
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(encoder.value.encode, slices(texts, ENCODED_BYTES))])
 
     return encode(text)
 
 
 def decode_ids(spark: SparkSession, ranks_path: str, ids: Column) -> Column:
     """The bytes that the token ids stand for; they are the text's UTF-8."""
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = read_ranks(ranks_path)
+    token_bytes = np.full(max(ranks.values()) + 1, b"", object)
+    for token, rank in ranks.items():
+        token_bytes[rank] = token
+    tokens = spark.sparkContext.broadcast(token_bytes)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = sorted((rank, token) for token, rank in ranks.value.items())
-        token_bytes = np.empty(by_id[-1][0] + 1, object)
-        token_bytes[:] = b""
-        for rank, token in by_id:
-            token_bytes[rank] = token
         for lists in batches:
-            yield pa.array([b"".join(token_bytes[one.values.to_numpy()]) if one.is_valid else b"" for one in lists], pa.binary())
+            yield pa.array((b"".join(tokens.value[one.values.to_numpy()]) if one.is_valid else b"" for one in lists), pa.binary(), len(lists))
 
     return decode(ids)
