@@ -281,6 +281,6 @@ def decode_ids(spark: SparkSession, ranks_path: str, ids: Column) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array((b"".join(tokens.value[one.values.to_numpy()]) if one.is_valid else b"" for one in lists), pa.binary(), len(lists))
+            yield pa.array((b"".join(tokens.value[one.values.to_numpy()]) if one.is_valid else b"" for one in lists), type=pa.binary(), size=len(lists))
 
     return decode(ids)

@@ -17,6 +17,7 @@ words. Repeated rows count each time. An empty table gives no phrases.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +40,11 @@ COVERED_PERCENT = 100
 #: Bits of each filter sent to the tasks (8 MB), and the bits that Spark packs into one value.
 FILTER_BITS = 1 << 26
 _PACKED_BITS = 1 << 15
+#: Hashes of one scan's phrases that are sent to all tasks at most (8 bytes each).
+BROADCAST_ROWS = 500_000
 #: Text of one block whose words are numbered together.
 BLOCK_BYTES = 1 << 22
+BLOCKS_PER_BUCKET = 4
 
 _OTHER, _SPACE, _BREAK = range(3)
 _KINDS = np.zeros(256, np.uint8)
@@ -148,8 +152,10 @@ def _counter(count_words: bool, max_words: int, filters):
 def _reached(counts: DataFrame, scan: int, min_count: int) -> np.ndarray:
     """A filter of the phrases that reach the threshold with this scan; its size doesn't depend on their number."""
     own = F.when(F.col("scan") == scan, F.col("n")).otherwise(0)
-    touched = counts.join(counts.where(F.col("scan") == scan).select("hash"), "hash", "left_semi")
-    totals = touched.groupBy("hash").agg(F.sum("n").alias("n"), F.sum(own).alias("own"))
+    found = counts.where(F.col("scan") == scan).select("hash")
+    if found.count() <= BROADCAST_ROWS:  # late scans count few phrases; only these can be new
+        counts = counts.join(F.broadcast(found), "hash", "left_semi")
+    totals = counts.groupBy("hash").agg(F.sum("n").alias("n"), F.sum(own).alias("own"))
     reached = totals.where((F.col("n") >= min_count) & (F.col("n") - F.col("own") < min_count))
     places = [F.pmod(h, F.lit(FILTER_BITS)) + 1 for h in (F.col("hash"), F.shiftrightunsigned("hash", 32))]
     placed = reached.select(F.explode(F.array(*places)).alias("place"))
@@ -169,12 +175,19 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     blocks = texts.mapInArrow(_blocks, _BLOCKS).withColumn("shard", F.pmod(F.xxhash64("codes"), F.lit(shards)).cast("int"))
     blocks.write.partitionBy("shard").parquet(f"{folder}/blocks")
 
+    # Counts lie in buckets by hash, so that adding them up over all scans moves no rows.
+    n_blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks").count()
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + n_blocks // BLOCKS_PER_BUCKET)
+    table = f"phrase_counts_{uuid.uuid4().hex}"
+    by_phrase = ("lang", "phrase", "size", "hash")
+
     news, scan, filters = [], 0, None
     while scan < shards or any(bits.any() for bits in news[-shards:]):
         shard = spark.read.schema(f"{_BLOCKS}, shard int").parquet(f"{folder}/blocks").where(F.col("shard") == scan % shards)
         found = shard.select("lang", "words", "codes").mapInArrow(_counter(scan < shards, max_words, filters), _COUNTS)
-        found.groupBy("lang", "phrase", "size", "hash").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts/scan={scan}")
-        counts = spark.read.schema(f"{_COUNTS}, scan int").parquet(f"{folder}/counts")
+        found = found.repartition(buckets, "hash").groupBy(*by_phrase).agg(F.sum("n").alias("n")).withColumn("scan", F.lit(scan))
+        found.write.mode("append").partitionBy("scan").bucketBy(buckets, "hash").option("path", f"{folder}/counts").saveAsTable(table)
+        counts = spark.table(table)
         news.append(_reached(counts.where(F.col("size") < max_words), scan, min_count))
         if filters:
             filters.destroy()
@@ -183,10 +196,12 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
     # A false hit can count a shard again for a phrase, so a shard's count is taken once.
     by_shard = [F.max(F.when(F.col("scan") % shards == s, F.col("n"))).alias(f"n{s}") for s in range(shards)]
-    totals = counts.groupBy("lang", "phrase", "size").agg(*by_shard)
+    totals = counts.groupBy(*by_phrase).agg(*by_shard)
     total = sum((F.coalesce(f"n{s}", F.lit(0)) for s in range(shards)), F.lit(0)).cast("long")
     totals.select("lang", "phrase", "size", total.alias("a")).where(F.col("a") >= min_count).write.parquet(f"{folder}/frequent")
-    words = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    spark.sql(f"DROP TABLE {table}")  # the name only; the files are in the run's folder
     return spark.read.parquet(f"{folder}/frequent"), words
 
 
