@@ -2,8 +2,9 @@
 
 Each round covers, per tenant, the days from its start through the earlier of start + cap - 1
 and as_of, and merges the landed records dated in them (newest load wins). The next round
-starts at the last covered day minus the lag, so restated days are re-read. The resume day of
-every tenant is stored after each round, so a stopped backfill resumes where it left off. A
+starts at the last covered day minus the lag, so restated days are re-read. The last covered day
+of every tenant is stored after each round, so a stopped backfill resumes where it left off, and a
+run on a later day goes on from there, with tenants that are new since. A
 cap of at most lag + 1 days could never advance and is refused.
 
 Rounds are sequential by definition; each round is one Spark job over all tenants at once.
@@ -25,7 +26,7 @@ from adtide.plans.warehouse import Warehouse
 
 
 def _last_round(wh: Warehouse, *state_dir: str) -> int | None:
-    """The last round whose resume days were stored, or None before the first."""
+    """The last round whose covered days were stored, or None before the first."""
     state = T.StructType([T.StructField("tenant_id", T.StringType()), T.StructField("round", T.IntegerType())])
     return wh.read(state, *state_dir).agg(F.max("round")).first()[0]
 
@@ -57,15 +58,24 @@ def backfill_capped_runs(
 
     empty = read_fact(wh, resource, schema).limit(0)
     first = lookback_start(cursor_high_water(tenants, empty, as_of), as_of, lag_days).select(
-        "tenant_id", F.col("start_date").alias("next_start"), F.lit(0).cast("bigint").alias("rounds")
+        "tenant_id", F.col("start_date").alias("first_start"), F.lit(None).cast("date").alias("covered"), F.lit(0).cast("bigint").alias("rounds")
     )
     round_no = _last_round(wh, *state_dir)
     if round_no is None:
         round_no = 0
         first.write.mode("overwrite").parquet(wh.path(*state_dir, f"round={round_no}"))
+    else:
+        state = spark.read.parquet(wh.path(*state_dir, f"round={round_no}"))
+        added = first.join(state, "tenant_id", "left_anti")
+        if not added.isEmpty():
+            round_no += 1
+            state.unionByName(added).write.mode("overwrite").parquet(wh.path(*state_dir, f"round={round_no}"))
     while True:
         state = spark.read.parquet(wh.path(*state_dir, f"round={round_no}"))
-        active = state.where(F.col("next_start") <= F.lit(as_of))
+        start = F.when(F.col("covered").isNull(), F.col("first_start")).otherwise(F.date_sub("covered", lag_days))
+        active = state.withColumn("next_start", start).where(
+            (F.col("next_start") <= F.lit(as_of)) & F.coalesce(F.col("covered") < F.lit(as_of), F.lit(True))
+        )
         if active.isEmpty():
             break
         window = active.select(
@@ -91,11 +101,7 @@ def backfill_capped_runs(
             .parquet(wh.path(*fact_path))
         )
         advanced = state.join(window, "tenant_id", "left").select(
-            "tenant_id",
-            F.when(F.col("_until").isNull(), F.col("next_start"))
-            .when(F.col("_until") >= F.lit(as_of), F.date_add(F.lit(as_of), 1))
-            .otherwise(F.date_sub("_until", lag_days))
-            .alias("next_start"),
+            "tenant_id", "first_start", F.coalesce("_until", "covered").alias("covered"),
             (F.col("rounds") + F.when(F.col("_until").isNotNull(), 1).otherwise(0)).alias("rounds"),
         )
         round_no += 1
