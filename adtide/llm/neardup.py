@@ -14,12 +14,13 @@ similarity (shared / all) of at least the threshold, and links form groups.
 3. Under each pair, sets are first compared with the one whose values are the most common there:
    the agreeing coordinates are counted, then the link is confirmed on the full sets. This links a
    large group through its centre in as many comparisons as it has members.
-4. Where sets that meet under a pair are still in different groups, the rest is compared in blocks
-   of bounded size, each one task's work. Blocks return only the links that join groups, so no
-   table of all pairs arises, and sets already joined are not compared again.
+4. Where sets that meet under a pair are still in different groups, the sets under that pair are
+   compared in blocks of bounded size, each one task's work. Sets that share no pair never meet.
+   Blocks return only which groups are joined, so no table of all pairs arises.
 
 Null and empty texts have an empty set, are linked with nothing and are kept. Texts of fewer than
-five words have their whole word sequence as one shingle. Repeated rows form one group.
+five words have their whole word sequence as one shingle. Repeated rows form one group. Texts
+that share a key or have none are grouped by their own words; a row without a key is never dropped.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COORDINATES = 32
 MATCHES = 13
-#: Shingles of one side of a block when the rest of a large family is compared.
+#: Shingles of one side of a block when sets that meet under one pair are compared.
 BLOCK_SHINGLES = 100_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -106,11 +107,18 @@ def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
+def _row(key: str, text: str) -> Column:
+    return F.xxhash64(F.col(key), whole_text(text)).alias("row")
+
+
 def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key, n, node, signature`` per document; ``node`` stands for the set, null if it is empty."""
+    """``key, row, n, node, signature`` per document.
+
+    ``node`` stands for the set, null if it is empty; ``row`` tells texts under one key apart.
+    """
     fingerprint = F.arrow_udf(_fingerprint, "struct<n:bigint,node:bigint,signature:array<bigint>>")
-    made = docs.select(F.col(key).alias("key"), fingerprint(whole_text(text)).alias("f"))
-    return made.select("key", "f.n", F.when(F.col("f.n") > 0, F.col("f.node")).alias("node"), "f.signature")
+    made = docs.select(F.col(key).alias("key"), _row(key, text), fingerprint(whole_text(text)).alias("f"))
+    return made.select("key", "row", "f.n", F.when(F.col("f.n") > 0, F.col("f.node")).alias("node"), "f.signature")
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
@@ -143,44 +151,45 @@ def _meeting(postings: DataFrame, centre: Column) -> DataFrame:
 
 
 def _links_within(block: pa.Table, percent: int) -> pa.Table:
-    """Links that join different groups among the sets of one block."""
-    nodes, roots = block["node"].to_numpy(), block["root"].to_numpy()
+    """Links between groups among the sets of one block: each root with the smallest it is joined to."""
     lists = pa.concat_arrays(block["shingles"].chunks)
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     _, shingle, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    posted = np.repeat(np.arange(len(nodes)), sizes)[np.argsort(shingle, kind="stable")]
+    posted = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(shingle, kind="stable")]
     starts, ends = np.cumsum(times) - times, np.cumsum(sizes)
-    _, group = np.unique(roots, return_inverse=True)
-    found = []
-    for i in range(len(nodes)):
+    roots, first, group = np.unique(block["root"].to_numpy(), return_index=True, return_inverse=True)
+    largest = first[np.bincount(group).argmax()]
+    for i in range(len(sizes)):
+        if group[i] == group[largest]:
+            continue  # its links to other groups are found from their side
         own = shingle[ends[i] - sizes[i] : ends[i]]
         own = own[times[own] > 1]
         count = times[own]
         at = np.arange(int(count.sum())) + np.repeat(starts[own] - (np.cumsum(count) - count), count)
-        shared = np.bincount(posted[at], minlength=len(nodes))
+        shared = np.bincount(posted[at], minlength=len(sizes))
         near = 100 * shared >= percent * (sizes[i] + sizes - shared)
-        for other in np.unique(group[near & (group != group[i])]).tolist():
-            j = int(np.flatnonzero(near & (group == other))[0])
-            found.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
-            group[group == other] = group[i]
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        near[i] = True  # shingles of its own alone aren't counted
+        joined = np.unique(group[near])
+        group[np.isin(group, joined)] = joined[0]
+    least = roots[group[first]]
+    return pa.table({"a": least[least != roots], "b": roots[least != roots]})
 
 
 def _links_between_groups(postings: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Further ``a, b`` links between sets that meet under a pair but are in different groups."""
+    """Further ``a, b`` links: roots of groups whose sets meet under a pair and are similar enough."""
     placed = postings.join(roots, "node", "left").select("pair", "node", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("pair").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    unsettled = placed.join(split.where("low <> high and n > 2").select("pair"), "pair").checkpoint()
-    families = connected_components(_meeting(unsettled, F.min("node")).checkpoint()).withColumnRenamed("root", "family")
-    members = families.join(unsettled.select("node", "root").distinct(), "node").join(sets.select("node", "shingles"), "node")
-
-    # members of a family's largest group are compared with the others only
-    by_root = members.groupBy("family", "root").agg(F.sum(F.size("shingles")).alias("n"))
-    by_family = by_root.groupBy("family").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("all"))
+    # pairs with the same sets under them are looked at once
+    members = F.bit_xor(F.xxhash64("node")).alias("members")
+    split = placed.groupBy("pair").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), members)
+    split = split.where("low <> high and n > 2").groupBy("n", "members").agg(F.min("pair").alias("pair"))
+    unsettled = placed.join(split.select("pair"), "pair").join(sets.select("node", F.size("shingles").alias("size")), "node").checkpoint()
+
+    # members of a pair's largest group are compared with the others only
+    by_root = unsettled.groupBy("pair", "root").agg(F.sum("size").alias("n"))
+    by_pair = by_root.groupBy("pair").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("all"))
     blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
-    by_family = by_family.where(F.col("all") > F.col("main.n")).select(
-        "family", F.col("main.root").alias("main"), blocks(F.col("main.n")).alias("main_blocks"), blocks(F.col("all") - F.col("main.n")).alias("rest_blocks")
+    by_pair = by_pair.select(
+        "pair", F.col("main.root").alias("main"), blocks(F.col("main.n")).alias("main_blocks"), blocks(F.col("all") - F.col("main.n")).alias("rest_blocks")
     )
     is_main = F.col("root") == F.col("main")
     block = F.pmod(F.xxhash64("node"), F.when(is_main, F.col("main_blocks")).otherwise(F.col("rest_blocks"))).cast("int")
@@ -188,13 +197,17 @@ def _links_between_groups(postings: DataFrame, roots: DataFrame, sets: DataFrame
     with_rest = F.transform(rest, lambda r: F.struct(F.least(r, F.col("block")).alias("x"), F.greatest(r, F.col("block")).alias("y")))
     with_main = F.transform(F.sequence(F.lit(1), F.col("main_blocks")), lambda m: F.struct(F.col("block").alias("x"), (-m).alias("y")))
     of_main = F.transform(rest, lambda r: F.struct(r.alias("x"), (-1 - F.col("block")).alias("y")))
+    # a pair whose sets fit into one block is compared as a whole
+    whole = F.array(F.struct(F.lit(0).alias("x"), F.lit(0).alias("y")))
+    fits = (F.col("main_blocks") == 1) & (F.col("rest_blocks") == 1)
     dealt = (
-        members.join(by_family, "family")
+        unsettled.join(by_pair, "pair")
         .withColumn("block", block)
-        .select("family", "node", "root", "shingles", F.explode(F.when(is_main, of_main).otherwise(F.concat(with_rest, with_main))).alias("at"))
-        .select("family", "at.x", "at.y", "node", "root", "shingles")
+        .select("pair", "node", "root", F.explode(F.when(fits, whole).when(is_main, of_main).otherwise(F.concat(with_rest, with_main))).alias("at"))
+        .join(sets.select("node", "shingles"), "node")
+        .select("pair", "at.x", "at.y", "root", "shingles")
     )
-    return dealt.groupBy("family", "x", "y").applyInArrow(lambda table: _links_within(table, percent), "a bigint, b bigint")
+    return dealt.groupBy("pair", "x", "y").applyInArrow(lambda table: _links_within(table, percent), "a bigint, b bigint").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -203,12 +216,12 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     ``component_id`` is the smallest key of the document's group; that document is kept.
     """
     prints = fingerprints(docs, text, key).checkpoint()
-    nodes = prints.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min("signature").alias("signature"))
+    nodes = prints.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.min("signature").alias("signature"))
     postings = _postings(nodes).checkpoint()
 
-    wanted = postings.select("node").distinct().join(nodes, "node").select("key", "node", "signature")
-    texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
-    sets = wanted.join(texts, "key").select("node", "signature", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles")).dropDuplicates(["node"]).checkpoint()
+    wanted = postings.select("node").distinct().join(nodes, "node").select("row", "node", "signature")
+    texts = docs.select(_row(key, text), whole_text(text).alias("text"))
+    sets = wanted.join(texts, "row").select("node", "signature", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles")).dropDuplicates(["node"]).checkpoint()
 
     centre = F.max(F.struct("weight", "node"))["node"]
     links = _confirmed(_meeting(postings, centre), sets, percent).checkpoint()

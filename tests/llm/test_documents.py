@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,50 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert neardup.drop_near_duplicates(docs).count() == len(set(group.values()))
 
 
+def test_sets_of_one_block_join_their_groups():
+    rng = random.Random(8)
+    for _ in range(200):
+        # made-up sets around common ones, some with many shingles that no other set has
+        sets = [sorted(set(range(20 * (k % 3), 20 * (k % 3) + rng.randrange(12, 20))) | {1000 * k + j for j in range(rng.randrange(1, 8))}) for k in range(1, 10)]
+        roots = [rng.choice((k, max(1, k - 3))) for k in range(1, 10)]
+        expected = {r: r for r in roots}
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(set(a) & set(b)) >= 75 * len(set(a) | set(b)):
+                    low, high = sorted((expected[roots[i]], expected[roots[j]]))
+                    expected = {r: low if g == high else g for r, g in expected.items()}
+        block = pa.table({"root": pa.array(roots, pa.int64()), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+        found = neardup._links_within(block, 75)
+        assert dict(zip(found["b"].to_pylist(), found["a"].to_pylist())) == {r: g for r, g in expected.items() if r != g}
+
+
+def test_groups_without_a_common_centre_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 400)  # many small blocks
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    # windows over one long text: only neighbours are similar, so each chain has no centre
+    rows = [(i, " ".join(words[6 * i : 6 * i + 100])) for i in range(25)] + [(100 + i, " ".join(words[200 + 40 * i : 300 + 40 * i])) for i in range(3)]
+    texts = dict(rows)
+    shingles = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if 100 * len(shingles[a] & shingles[b]) >= 75 * len(shingles[a] | shingles[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    found = neardup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
+
+
+def test_texts_under_one_key_or_none_keep_their_links(spark):
+    say = lambda name, last: " ".join(f"{name}{i}" for i in range(60)) + f" {last}"
+    rows = [(1, say("a", 1)), (2, say("a", 2)), (2, say("b", 1)), (3, say("b", 2)), (None, say("c", 1)), (4, say("c", 2)), (5, None)]
+    found = neardup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda pair: (pair[0] is not None, pair)
+    expected = [(1, 1), (2, 1), (2, 2), (3, 2), (None, 4), (4, 4), (5, 5)]
+    assert sorted(((r["doc_id"], r["component_id"]) for r in found), key=key) == sorted(expected, key=key)
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     for r in quality.judge(quality.count_rules(docs)).collect():
         w = WORD.findall(texts[r["doc_id"]])
