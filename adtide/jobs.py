@@ -24,6 +24,7 @@ from adtide.plans.current_tables import export_counts, export_relational, store_
 from adtide.plans.history_import import import_history, page_contributions
 from adtide.plans.insights_load import insights_incremental_load as run_insights_load
 from adtide.plans.publish import derby_url, publish_tenant_databases as run_publish
+from adtide.plans.publish_changes import publish_changes as run_publish_changes
 from adtide.plans.reach_summary import reach_of_period, refresh_reach_summary
 from adtide.plans.run import register_kpi_views as run_register_views
 from adtide.plans.run import run_load as run_daily
@@ -43,6 +44,8 @@ DEFAULT_BACKFILL_CAP_DAYS = 30
 # Fields that a request without its own list asks for, and the moment that past totals default to.
 DEFAULT_REQUESTED_FIELDS = ("spend", "inline_link_clicks", "country")
 DEFAULT_CUTOFF = dt.datetime(2026, 10, 15)
+# Moment of the last publication that a run without its own databases starts from.
+DEFAULT_PUBLISHED_AT = dt.datetime(2026, 10, 28, tzinfo=dt.timezone.utc)
 
 
 def default_as_of(pages: DataFrame) -> dt.date:
@@ -555,6 +558,20 @@ def publish_tenant_databases(spark: SparkSession, tables_dir: str, databases_dir
     return written.where(F.col("table_name").isin([name for name, (_, parent) in exported.items() if parent is None]))
 
 
+def publish_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_PUBLISHED_AT,
+                    databases_dir: str | None = None) -> DataFrame:
+    """Send each client's database only what differs from the current tables.
+
+    Without ``databases_dir``, new databases are first filled from the pages landed before ``since``.
+    """
+    wh = _warehouse(spark, None, "publish-changes")
+    tenants, pages = src.tenants(spark, tables_dir), _pages(spark, tables_dir)
+    url_for = derby_url(databases_dir or fresh_dir(spark, "databases"))
+    if not databases_dir:
+        run_publish_changes(tenants, store_current_tables(wh, pages.where(F.col("landed_at") < F.lit(since))), url_for)
+    return run_publish_changes(tenants, store_current_tables(wh, pages), url_for)
+
+
 # Streams ----------------------------------------------------------------------------------
 
 def insights_stream_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
