@@ -38,21 +38,27 @@ _US_PER_HOUR = 3_600_000_000
 ATTRIBUTION_KEY = ["tenant_id", "campaign_id", "adset_id", "ad_id", "date_start", "action_type"]
 
 
+def attribution_events(events: DataFrame) -> DataFrame:
+    """What attribution needs of each event; copies are equal rows."""
+    return events.select(
+        "tenant_id", "campaign_id", "adset_id", "ad_id", "person_id", "event_id", "event_time",
+        "event_type", "action_type",
+    )
+
+
 def _prepared(events: DataFrame) -> DataFrame:
     return (
-        events.select(
-            "tenant_id", "campaign_id", "adset_id", "ad_id", "person_id", "event_id", "event_time",
-            "event_type", "action_type",
-        )
-        .dropDuplicates()
-        .withColumn("_us", F.unix_micros("event_time"))
+        events.withColumn("_us", F.unix_micros("event_time"))
         .withColumn("date_start", utc_day(F.col("event_time")))
         .withColumn("_hour", F.floor(F.col("_us") / F.lit(_US_PER_HOUR)).cast("bigint"))
     )
 
 
 def conversion_credits(events: DataFrame) -> DataFrame:
-    """One row per distinct conversion with the latest earlier click and view (microseconds)."""
+    """One row per conversion with the latest earlier click and view (microseconds).
+
+    ``events`` are ``attribution_events`` without copies.
+    """
     ev = _prepared(events)
     person_key = ["tenant_id", "ad_id", "person_id"]
     known = ev.where(F.col("person_id").isNotNull())
@@ -106,4 +112,4 @@ def attribution_report(credits: DataFrame) -> DataFrame:
 
 
 def report_attribution(events: DataFrame) -> DataFrame:
-    return attribution_report(conversion_credits(events))
+    return attribution_report(conversion_credits(attribution_events(events).dropDuplicates()))

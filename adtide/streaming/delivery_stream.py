@@ -1,7 +1,7 @@
 """Daily delivery report kept current from the event stream, and its batch twin.
 
-Every micro-batch stores its new distinct events, then recomputes the report for the UTC days
-the batch touched from all stored events of those days, replacing those day partitions. Late
+Every micro-batch stores its new distinct events, then recomputes the report for each tenant's UTC
+days that the batch touched from all stored events of those days, replacing their rows. Late
 rows therefore update their own day, redeliveries count once, and no row is dropped for
 lateness (no watermark is needed because the state is the table).
 """
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtide.functions.dates import utc_day
 from adtide.operators.reports import ad_report
-from adtide.plans.insights_load import within_days
 from adtide.plans.warehouse import Warehouse
-from adtide.streaming.event_store import add_batch, overwrite_days, stored_events
+from adtide.streaming.event_store import add_batch, replace_touched, stored_events
 from adtide.streaming.source import FILES_PER_BATCH, run_stream
 
 EVENTS = "stream_events"
@@ -23,18 +23,11 @@ REPORT = "delivery_report"
 REFRESHES = T.StructType([T.StructField("until", T.TimestampType()), T.StructField("batch_id", T.LongType())])
 
 
-def refresh_days(spark: SparkSession, wh: Warehouse, days: DataFrame, events_schema: T.StructType, tag: str) -> None:
-    """Recompute the stored report for ``days`` from the stored events of those days."""
-    events = within_days(stored_events(wh, EVENTS, events_schema), days, "event_day")
-    report = ad_report(events.drop("event_day", "batch_id"))
-    overwrite_days(spark, report, wh, REPORT, wh.path("staging", REPORT, tag))
-
-
-def apply_events(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    days = add_batch(wh, EVENTS, batch, batch_id)
-    days_path = wh.path("staging", EVENTS, f"days-{batch_id}")
-    days.write.mode("overwrite").parquet(days_path)
-    refresh_days(spark, wh, spark.read.parquet(days_path), batch.schema, f"batch-{batch_id}")
+def apply_events(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    events = batch.withColumn("event_day", utc_day(F.col("event_time")))
+    touched = add_batch(wh, EVENTS, events, batch_id)
+    report = ad_report(stored_events(wh, EVENTS, events, touched).drop("event_day"))
+    replace_touched(wh, REPORT, report, touched.withColumnRenamed("event_day", "date_start"), wh.path("staging", REPORT, f"batch-{batch_id}"))
 
 
 def run_delivery_stream(
@@ -46,7 +39,7 @@ def run_delivery_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Consume the event files of ``source`` in arrival order and return the stored report."""
-    apply = lambda events, batch_id: apply_events(spark, wh, events, batch_id)
+    apply = lambda events, batch_id: apply_events(wh, events, batch_id)
     run_stream(spark, source, events_schema, apply, checkpoint or wh.path("checkpoints", REPORT), files_per_batch)
     return read_report(wh, events_schema)
 
@@ -68,6 +61,6 @@ def refresh_report(spark: SparkSession, events: DataFrame, wh: Warehouse, until)
         new = F.col("received_at") <= F.lit(until)
         if done is not None:
             new &= F.col("received_at") > F.lit(done["until"])
-        apply_events(spark, wh, events.where(new), batch_id)
+        apply_events(wh, events.where(new), batch_id)
         spark.createDataFrame([(until, batch_id)], REFRESHES).coalesce(1).write.mode("append").parquet(wh.path("registry", "refreshes"))
     return read_report(wh, events.schema)
