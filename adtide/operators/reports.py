@@ -99,7 +99,11 @@ def distinct_events(staged: DataFrame) -> DataFrame:
 
 def per_person(staged: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Counts per grain and person: the input every distinct count is taken from."""
-    return distinct_events(staged).groupBy(*grain, "person_id").agg(
+    return _person_counts(distinct_events(staged), grain)
+
+
+def _person_counts(distinct: DataFrame, grain: Sequence[str]) -> DataFrame:
+    return distinct.groupBy(*grain, "person_id").agg(
         F.count_if(F.col("event_type") == "impression").alias("_imps"),
         F.count_if(F.col("event_type") == "click").alias("_clicks"),
         F.sum("spend").alias("_spend"),
@@ -176,6 +180,44 @@ def composed_report(events: DataFrame, level: str = "ad", days: int = 1, anchor=
     )
 
 
+def totals_by_level(people: DataFrame, period: Sequence[str] = (), sums: Sequence[str] = ("_imps", "_clicks")) -> DataFrame:
+    """Totals of every account, campaign, ad set and ad from one row per ad and person.
+
+    Someone who saw several ads of a campaign counts for it once, at the first of these ads. A
+    person's ads lie side by side in one sort, so each row tells for all levels whether it counts,
+    and only the totals of the ads are copied to the levels, not the people.
+    """
+    keys = ["tenant_id", *period]
+    counted = {}
+    for level, ids in LEVELS.items():
+        finer = ID_COLUMNS[len(ids):]
+        for kind in ("_imps", "_clicks"):
+            first = F.col("person_id").isNotNull() & (F.col(kind) > 0)
+            if finer:
+                before = Window.partitionBy(*keys, "person_id", *ids).orderBy(*finer).rowsBetween(Window.unboundedPreceding, -1)
+                first &= F.coalesce(F.max(kind).over(before), F.lit(0)) == 0
+            counted[f"{kind}_{level}"] = first
+    ads = people.select(*keys, *ID_COLUMNS, *sums, *[first.alias(name) for name, first in counted.items()])
+    ads = ads.groupBy(*keys, *ID_COLUMNS).agg(
+        *[F.sum(name).alias(name) for name in sums], *[F.count_if(F.col(name)).alias(name) for name in counted]
+    )
+    levels = [
+        F.struct(
+            F.lit(level).alias("level"),
+            *[(F.col(c) if c in ids else F.lit(None).cast(_ID_TYPES[c])).alias(c) for c in ID_COLUMNS],
+            F.col(f"_imps_{level}").alias("reach"),
+            F.col(f"_clicks_{level}").alias("unique_clicks"),
+        )
+        for level, ids in LEVELS.items()
+    ]
+    rows = ads.select(*keys, *sums, F.inline(F.array(*levels)))
+    return rows.groupBy("level", "tenant_id", *ID_COLUMNS, *period).agg(
+        F.sum("_imps").alias("impressions"), F.sum("_clicks").alias("clicks"),
+        *[F.sum(name).alias(name) for name in sums if name not in ("_imps", "_clicks")],
+        F.sum("reach").alias("reach"), F.sum("unique_clicks").alias("unique_clicks"),
+    )
+
+
 def report_by_level(events: DataFrame) -> DataFrame:
     """Account, campaign, ad-set and ad rows at once, distinct counts recounted per level.
 

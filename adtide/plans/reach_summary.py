@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from adtide.functions.dates import utc_day
 from adtide.functions.ratios import exact_ratio
+from adtide.operators.reports import totals_by_level
 from adtide.plans.insights_load import within_days
 from adtide.plans.warehouse import Warehouse
 from adtide.streaming.event_store import overwrite_days
 
 SUMMARY = "reach_days"
 _IDS = ("tenant_id", "account_id", "campaign_id", "adset_id", "ad_id")
-LEVELS = {"account": 2, "campaign": 3, "adset": 4, "ad": 5}
 _BUILT = "date_start date, landed bigint"
 
 
@@ -49,18 +49,9 @@ def refresh_reach_summary(wh: Warehouse, events: DataFrame) -> None:
 def reach_of_period(wh: Warehouse, since: dt.date, until: dt.date) -> DataFrame:
     """Impressions, clicks, reach and frequency of every object with events in the range.
 
-    Each level counts people on their own: first one row per object and person, then the object.
+    Each level counts people on their own.
     """
     days = wh.read(None, SUMMARY).where(F.col("date_start").between(F.lit(since), F.lit(until)))
-    ids = lambda n: [F.when(F.lit(i < n), F.col(name)).alias(name) for i, name in enumerate(_IDS)]
-    levels = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), *ids(n)) for level, n in LEVELS.items()]))
-    per_ad = days.groupBy(*_IDS, "person_id").agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
-    people = per_ad.select(levels.alias("object"), "person_id", "impressions", "clicks").groupBy("object", "person_id")
-    people = people.agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
-    known = F.col("person_id").isNotNull()
-    objects = people.groupBy("object").agg(
-        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-        F.count_if(known & (F.col("impressions") > 0)).alias("reach"), F.count_if(known & (F.col("clicks") > 0)).alias("unique_clicks"),
-    )
+    people = days.groupBy(*_IDS, "person_id").agg(F.sum("impressions").alias("_imps"), F.sum("clicks").alias("_clicks"))
     frequency = exact_ratio(F.col("impressions"), F.col("reach"), 6, "decimal(18,6)")
-    return objects.select("object.*", "impressions", "clicks", "reach", "unique_clicks", frequency.alias("frequency"))
+    return totals_by_level(people).select("level", *_IDS, "impressions", "clicks", "reach", "unique_clicks", frequency.alias("frequency"))

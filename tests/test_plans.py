@@ -24,3 +24,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "received_at" not in read and "person_id" not in read and "age" not in read
     pages = plan(jobs.curated_campaigns(spark, sf001))
     assert "EqualTo(resource,campaigns)" in pages
+
+
+def test_people_are_not_copied_to_every_level(spark, sf001):
+    for name in ("reach_any_period",):
+        copies = [line for line in plan(getattr(jobs, name)(spark, sf001)).splitlines() if "Generate" in line or "Expand" in line]
+        assert copies and not any("person_id" in line for line in copies), name
