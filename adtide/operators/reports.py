@@ -169,6 +169,18 @@ def ad_report(events: DataFrame, preset: str = "ads_insights", tenants: DataFram
     return rep.drop("account_id")
 
 
+def daily_ad_events(events: DataFrame) -> DataFrame:
+    """What the daily ad-level report needs of each event; copies are equal rows."""
+    return _grain_events(events, "ad", 1, DEFAULT_ANCHOR, [], None)[0]
+
+
+def daily_ad_report(distinct: DataFrame) -> DataFrame:
+    """``ad_report`` by day of ``daily_ad_events`` that hold no copies any more."""
+    grain = ["tenant_id", *ID_COLUMNS, "date_start"]
+    rows = with_ratios(_totals(_person_counts(distinct, grain), grain))
+    return rows.select(*[c for c in grain if c != "account_id"], F.col("date_start").alias("date_stop"), *METRIC_COLUMNS)
+
+
 def composed_report(events: DataFrame, level: str = "ad", days: int = 1, anchor=DEFAULT_ANCHOR,
                     preset: str = "ads_insights", tenants: DataFrame | None = None) -> DataFrame:
     """The general report with the preset's dimension values gathered in ``dims`` (preset order)."""

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtide.functions.dates import utc_day
-from adtide.operators.reports import ad_report
+from adtide.operators.reports import ad_report, daily_ad_events, daily_ad_report
 from adtide.plans.warehouse import Warehouse
 from adtide.streaming.event_store import add_batch, replace_touched, stored_events
 from adtide.streaming.source import FILES_PER_BATCH, run_stream
@@ -24,9 +23,9 @@ REFRESHES = T.StructType([T.StructField("until", T.TimestampType()), T.StructFie
 
 
 def apply_events(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    events = batch.withColumn("event_day", utc_day(F.col("event_time")))
+    events = daily_ad_events(batch).withColumnRenamed("date_start", "event_day")
     touched = add_batch(wh, EVENTS, events, batch_id)
-    report = ad_report(stored_events(wh, EVENTS, events, touched).drop("event_day"))
+    report = daily_ad_report(stored_events(wh, EVENTS, events, touched).withColumnRenamed("event_day", "date_start"))
     replace_touched(wh, REPORT, report, touched.withColumnRenamed("event_day", "date_start"), wh.path("staging", REPORT, f"batch-{batch_id}"))
 
 
