@@ -231,33 +231,11 @@ def totals_by_level(people: DataFrame, period: Sequence[str] = (), sums: Sequenc
 
 
 def report_by_level(events: DataFrame) -> DataFrame:
-    """Account, campaign, ad-set and ad rows at once, distinct counts recounted per level.
-
-    Per-person counts are built once at ad grain; grouping sets then roll them up to every
-    level with the person kept, so each level's reach is a true distinct count.
-    """
+    """Account, campaign, ad-set and ad rows at once, distinct counts recounted per level."""
     staged, grain = _grain_events(events, "ad", 1, DEFAULT_ANCHOR, [], None)
-    people = per_person(staged, grain)
-    base = ["tenant_id", "date_start", "person_id"]
-    sets = [
-        [F.col(c) for c in base + list(LEVELS[level])] for level in ("account", "campaign", "adset", "ad")
-    ]
-    rolled = people.groupingSets(
-        sets, *[F.col(c) for c in base + list(ID_COLUMNS)]
-    ).agg(
-        F.sum("_imps").alias("_imps"), F.sum("_clicks").alias("_clicks"), F.sum("_spend").alias("_spend"),
-        F.grouping_id().alias("_gid"),
-    )
-    level = (
-        F.when(F.col("_gid") == 0, "ad")
-        .when(F.col("_gid") == 1, "adset")
-        .when(F.col("_gid") == 3, "campaign")
-        .otherwise("account")
-    )
-    rolled = rolled.withColumn("level", level).drop("_gid")
-    grain2 = ["level", "tenant_id", *ID_COLUMNS, "date_start"]
-    rows = with_ratios(_totals(rolled, grain2))
-    return rows.select(*grain2, *METRIC_COLUMNS)
+    rows = totals_by_level(per_person(staged, grain), ["date_start"], ["_imps", "_clicks", "_spend"])
+    rows = with_ratios(rows.withColumn("spend", F.col("_spend").cast("decimal(28,6)")))
+    return rows.select("level", "tenant_id", *ID_COLUMNS, "date_start", *METRIC_COLUMNS)
 
 
 def _action_events(events: DataFrame) -> DataFrame:

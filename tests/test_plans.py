@@ -27,6 +27,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_people_are_not_copied_to_every_level(spark, sf001):
-    for name in ("reach_any_period",):
+    for name in ("report_by_level", "reach_any_period"):
         copies = [line for line in plan(getattr(jobs, name)(spark, sf001)).splitlines() if "Generate" in line or "Expand" in line]
         assert copies and not any("person_id" in line for line in copies), name
