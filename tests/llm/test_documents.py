@@ -149,6 +149,12 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert (r["n_removed"], r["n_spans"]) == (len(gone), sum(q - 1 not in gone for q in gone))
 
 
+def test_each_phrase_is_parsed_and_moved_once(spark):
+    pieces = spark.range(9).selectExpr("id", "id AS key", "1L AS copies", "CAST(repeat(string(id), 900) AS binary) AS data")
+    plan = repeats._compared(pieces, 400, 32)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse(data") == 1
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (1 + i % 50), (None, "a", "b", "c")[min(3, i % 9)]) for i in range(3000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
