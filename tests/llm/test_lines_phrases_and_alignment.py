@@ -6,7 +6,9 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adtide.llm import alignment, lines, phrases, queries
 
@@ -78,6 +80,25 @@ def test_phrases_equal_brute_force(docs, monkeypatch, min_count, shards):
     assert expected and {tuple(r) for r in found.collect()} == expected
 
 
+def test_counts_hold_no_texts_and_a_filter_takes_few_jobs(spark):
+    assert "string" not in phrases._COUNTS
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    hashes = spark.range(1000).select(F.xxhash64("id").alias("hash")).localCheckpoint()
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("filter", "filter")
+        bits = phrases._filter(hashes)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("filter")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert 0 < len(jobs) < 5
+    assert phrases._holds(bits, np.array([r["hash"] for r in hashes.collect()]).view(np.uint64)).all()
+
+
 def test_alignment_equals_brute_force(docs, monkeypatch):
     tokenizers, sentencepiece = pytest.importorskip("tokenizers"), pytest.importorskip("sentencepiece")
     paths = [queries.tokenizer_path(name) for name in queries.ALIGNED_FILES]
