@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -149,6 +150,18 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert (r["n_removed"], r["n_spans"]) == (len(gone), sum(q - 1 not in gone for q in gone))
 
 
+def test_encoding_takes_memory_in_proportion_to_few_copies_of_the_text():
+    texts = pa.array([" ".join(f"{i * 7919 % 99991:x}" for i in range(k, k + 2000)) for k in range(0, 600_000, 2000)])  # made-up words
+    encoder = bpe.Encoder(bpe.read_ranks(queries.ranks_path()))
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 20 * texts.nbytes
+
+
 def test_each_phrase_is_parsed_and_moved_once(spark):
     pieces = spark.range(9).selectExpr("id", "id AS key", "1L AS copies", "CAST(repeat(string(id), 900) AS binary) AS data")
     plan = repeats._compared(pieces, 400, 32)._jdf.queryExecution().optimizedPlan().toString()
