@@ -80,6 +80,21 @@ def test_phrases_equal_brute_force(docs, monkeypatch, min_count, shards):
     assert expected and {tuple(r) for r in found.collect()} == expected
 
 
+def test_few_scans_count_all_phrases(docs, monkeypatch):
+    scans, counter = [], phrases._counter
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(phrases, "_counter", lambda *given: scans.append(given) or counter(*given))
+    phrases.count_phrases(docs, min_count=9, max_words=5, shards=3)
+    assert 3 < len(scans) <= 3 + 4  # the shards, then at most one scan of all for each size from 2 to 5
+
+
+def test_each_bucket_of_counts_lies_in_one_task(spark):
+    found = spark.range(5000).selectExpr("xxhash64(id % 999) AS hash", "1 AS size", "id AS block", "1L AS n")
+    dealt = phrases._by_bucket(found, 7).select(F.pmod(F.hash("hash"), F.lit(7)).alias("bucket"), F.spark_partition_id().alias("task"), "n")
+    tasks = dealt.groupBy("bucket").agg(F.countDistinct("task").alias("tasks"), F.min("task").alias("task"), F.sum("n").alias("n")).collect()
+    assert {(r["tasks"], r["task"]) for r in tasks} == {(1, i) for i in range(7)} and sum(r["n"] for r in tasks) == 5000
+
+
 def test_counts_hold_no_texts_and_a_filter_takes_few_jobs(spark):
     assert "string" not in phrases._COUNTS
     settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
