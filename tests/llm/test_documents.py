@@ -168,6 +168,14 @@ def test_each_phrase_is_parsed_and_moved_once(spark):
     assert plan.count("parse(data") == 1
 
 
+def test_repeated_starts_side_by_side_are_one_range(spark):
+    data = " ".join(str(i * i) for i in range(300))  # made-up text without repeats of its own
+    pieces = spark.createDataFrame([(i, i, 1, bytearray(data.encode())) for i in range(2)], "id long, key long, copies long, data binary")
+    for step in (32, 1):
+        found = [[tuple(r) for r in row["repeated"]] for row in repeats._compared(pieces, 400, step).collect()]
+        assert found == [[(0, len(data) - 400)]] * 2
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (1 + i % 50), (None, "a", "b", "c")[min(3, i % 9)]) for i in range(3000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
